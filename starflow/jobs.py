@@ -15,6 +15,7 @@ from starflow.operators import keyed
 from starflow.plans import approx, buyers, delivery, integrity, payments, places, sales
 from starflow.plans import bronze as bronze_layer
 from starflow.plans.warehouse import BatchWarehouse
+from starflow.streaming import refresh
 from starflow.sources.landing import ENTITIES, Landing, landing_table_name
 
 
@@ -284,3 +285,21 @@ def events_latest_per_user(spark, data_dir) -> DataFrame:
 
 def events_history_per_user(spark, data_dir) -> DataFrame:
     return keyed.history(_events(spark, data_dir), EVENT_KEY, EVENT_SEQUENCE)
+
+
+# Incremental and live --------------------------------------------------------
+
+def full_refresh(spark, landing_dir) -> DataFrame:
+    return refresh.full_refresh(spark, landing_dir)
+
+
+def streaming_daily_revenue(spark, landing_dir) -> DataFrame:
+    return refresh.streaming_daily_revenue(spark, landing_dir)
+
+
+def order_status_board(spark, landing_dir) -> DataFrame:
+    return refresh.order_status_board(spark, landing_dir)
+
+
+def hourly_orders_stream(spark, landing_dir) -> DataFrame:
+    return refresh.hourly_orders_stream(spark, landing_dir)

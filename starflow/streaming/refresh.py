@@ -39,7 +39,9 @@ from starflow.plans import gold as gold_layer
 from starflow.plans import silver as silver_layer
 from starflow.session import require_checkpoint_dir
 from starflow.sources.landing import ENTITIES, landing_schema
-from starflow.sources.tables import register_table
+from starflow.sources.tables import path_exists, register_table
+from starflow.operators.keyed import latest_per_key
+from starflow.streaming import live
 from starflow.streaming.tables import BATCH, BUCKET, KeyedTable
 
 LAYERS = ("bronze", "silver", "gold")
@@ -87,6 +89,7 @@ class Refresh:
     buckets: int = 16
     quality: bool = True
     gold_tables: tuple[str, ...] = tuple(gold_layer.GOLD)
+    entities: tuple[str, ...] = ENTITIES
     _active: list[StreamingQuery] = field(default_factory=list)
     _stopped: threading.Event = field(default_factory=threading.Event)
 
@@ -94,7 +97,7 @@ class Refresh:
     def silver_table(self, entity: str) -> KeyedTable:
         spec = silver_layer.SILVER[entity]
         return KeyedTable(self.spark, self.lake.silver(entity), spec.keys,
-                          silver_layer.SEQUENCE, "latest", self.buckets)
+                          silver_layer.SEQUENCE, "latest", self.buckets, spec.schema)
 
     def gold_table(self, name: str) -> KeyedTable:
         g = gold_layer.spec(name)
@@ -181,9 +184,9 @@ class Refresh:
         """Run the layers in order; False if :meth:`stop` interrupted the run."""
         self._stopped.clear()
         if "bronze" in layers:
-            self._run_layer([lambda e=e: self._start_bronze(e) for e in ENTITIES])
+            self._run_layer([lambda e=e: self._start_bronze(e) for e in self.entities])
         if "silver" in layers:
-            self._run_layer([lambda e=e: self._start_silver(e) for e in ENTITIES])
+            self._run_layer([lambda e=e: self._start_silver(e) for e in self.entities])
         if "gold" in layers:
             self._run_layer([lambda n=n: self._start_gold(n) for n in self.gold_tables])
         return not self._stopped.is_set()
@@ -200,16 +203,16 @@ class Refresh:
     # -- results -------------------------------------------------------------
     def table_paths(self) -> list[tuple[str, str, str]]:
         out = [("bronze", f"bronze.{bronze_layer.TABLE_NAMES[e]}", self.lake.bronze(e))
-               for e in ENTITIES]
+               for e in self.entities]
         out += [("silver", f"silver.{bronze_layer.TABLE_NAMES[e]}", self.silver_table(e).data_path)
-                for e in ENTITIES]
+                for e in self.entities]
         out += [("gold", f"gold.{n}", self.gold_table(n).data_path) for n in self.gold_tables]
         return out
 
     def row_counts(self) -> DataFrame:
         """(layer, table_name, row_count) for every table written."""
         frames = [
-            self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+            self._read(path).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
             for layer, name, path in self.table_paths()]
         out = frames[0]
@@ -217,9 +220,17 @@ class Refresh:
             out = out.unionByName(f)
         return out
 
+    def _read(self, path: str) -> DataFrame:
+        """A stored table, or an empty frame if nothing has been written yet."""
+        if path_exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        return self.spark.createDataFrame([], "_empty int")
+
     def register(self) -> None:
         """Register every table in the session catalog with its layer tag and comment."""
         for layer, name, path in self.table_paths():
+            if not path_exists(self.spark, path):
+                continue
             comment = gold_layer.spec(name.split(".", 1)[1]).comment if layer == "gold" else ""
             register_table(self.spark, name, path, {"quality": layer}, comment)
 
@@ -242,3 +253,62 @@ def full_refresh(spark: SparkSession, landing_dir: str, buckets: int = 16) -> Da
     refresh.run()
     refresh.register()
     return refresh.row_counts()
+
+
+def _silver_lake(spark: SparkSession, landing_dir: str, entities: tuple[str, ...],
+                 layers: tuple[str, ...] = ("bronze", "silver"), buckets: int = 16) -> Refresh:
+    lake = new_lake(spark, "live")
+    refresh = Refresh(spark, {e: landing_glob(landing_dir, e) for e in entities}, lake, buckets,
+                      quality=False, gold_tables=(), entities=entities)
+    refresh.run(layers)
+    return refresh
+
+
+def streaming_daily_revenue(spark: SparkSession, landing_dir: str, buckets: int = 16) -> DataFrame:
+    """Revenue per purchase day, updated per micro-batch of silver item lines.
+
+    Orders are refreshed first, so each line meets its order when processed.
+    """
+    refresh = _silver_lake(spark, landing_dir, ("orders", "order_items"), buckets=buckets)
+    lines = refresh.silver_table("order_items")
+    orders = refresh.silver_table("orders")
+    totals = live.daily_revenue_totals(spark, f"{refresh.lake.root}/live/daily_revenue", buckets)
+    log_schema = silver_layer.SILVER["order_items"].schema.add(BATCH, "long").add(BUCKET, "integer")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        totals.apply(live.lines_with_day(batch.drop(BATCH, BUCKET), orders.read()), batch_id)
+
+    (spark.readStream.schema(log_schema).parquet(lines.log_path)
+     .writeStream.foreachBatch(fold)
+     .option("checkpointLocation", refresh.lake.checkpoint("live", "daily_revenue"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return totals.read().select("day", "item_count", "revenue")
+
+
+def order_status_board(spark: SparkSession, landing_dir: str, buckets: int = 16) -> DataFrame:
+    """Current orders per status, fed by the stream of silver order changes."""
+    refresh = _silver_lake(spark, landing_dir, ("orders",), buckets=buckets)
+    orders = refresh.silver_table("orders")
+    board = live.status_board_totals(spark, f"{refresh.lake.root}/live/status_board", buckets)
+    log_schema = silver_layer.SILVER["orders"].schema.add(BATCH, "long").add(BUCKET, "integer")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        board.apply(latest_per_key(batch.drop(BUCKET), ["order_id"], "ingest_at").drop(BATCH),
+                    batch_id)
+
+    (spark.readStream.schema(log_schema).parquet(orders.log_path)
+     .writeStream.foreachBatch(fold)
+     .option("checkpointLocation", refresh.lake.checkpoint("live", "status_board"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return board.read().select("order_status", "orders")
+
+
+def hourly_orders_stream(spark: SparkSession, landing_dir: str, buckets: int = 16) -> DataFrame:
+    """Orders per purchase hour in tumbling windows over the bronze order stream."""
+    refresh = _silver_lake(spark, landing_dir, ("orders",), layers=("bronze",), buckets=buckets)
+    bronze_schema = StructType(landing_schema("orders").fields).add("ingest_at", "timestamp")
+    src = spark.readStream.schema(bronze_schema).parquet(refresh.lake.bronze("orders"))
+    path = f"{refresh.lake.root}/live/hourly_orders"
+    live.hourly_orders(spark, src, path, refresh.lake.checkpoint("live", "hourly_orders"),
+                       buckets).awaitTermination()
+    return live.hourly_orders_result(spark, path).select("window_start", "window_end", "rows", "orders")

@@ -26,7 +26,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starflow.sources.tables import path_exists
 from starflow.operators.keyed import first_per_key, latest_per_key, versions, with_validity
 
 BUCKET = "_bucket"
@@ -77,8 +79,9 @@ class KeyedTable:
     """A table kept by key under ``path``; see the module notes for the layout."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str,
-                 kind: str = "latest", buckets: int = 16):
+                 kind: str = "latest", buckets: int = 16, schema: StructType | None = None):
         self.spark = spark
+        self.schema = schema
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.sequence = sequence
@@ -102,12 +105,12 @@ class KeyedTable:
         rows = reduced.withColumn(BUCKET, self._bucket()).withColumn(BATCH, F.lit(batch_id).cast("long"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH, BUCKET).parquet(self.log_path))
-        self._rebuild(batch_id)
+        self._rebuild(batch_id, rows.schema)
 
-    def _rebuild(self, batch_id: int) -> None:
-        if not self._has_files(self.log_path):
+    def _rebuild(self, batch_id: int, schema) -> None:
+        if not path_exists(self.spark, self.log_path):
             return
-        log = self.spark.read.parquet(self.log_path)
+        log = self.spark.read.schema(schema).parquet(self.log_path)
         # The touched buckets: at most ``buckets`` small integers.
         touched = [r[0] for r in log.where(F.col(BATCH) == batch_id).select(BUCKET).distinct().collect()]
         if not touched:
@@ -118,17 +121,17 @@ class KeyedTable:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.data_path))
 
-    def _has_files(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def exists(self) -> bool:
-        return self._has_files(self.data_path)
+        return path_exists(self.spark, self.data_path)
 
     def read(self) -> DataFrame:
-        """Current contents (without the bucket column)."""
+        """Current contents (without the bucket column).
+
+        A table that has received no rows yet reads as empty when its schema
+        is declared.
+        """
+        if self.schema is not None and not self.exists():
+            return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(self.data_path).drop(BUCKET)
 
     def read_log(self) -> DataFrame:
