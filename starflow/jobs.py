@@ -303,3 +303,27 @@ def order_status_board(spark, landing_dir) -> DataFrame:
 
 def hourly_orders_stream(spark, landing_dir) -> DataFrame:
     return refresh.hourly_orders_stream(spark, landing_dir)
+
+
+# Reference SQL of the event operators (DuckDB over the ``events`` view).  The
+# events carry no ties on (user_id, ts), so every row is fixed.
+EVENTS_FIRST_PER_USER_SQL = """
+SELECT event_id, ts, user_id, event_type, value, props FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) AS rn
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL) WHERE rn = 1
+"""
+
+EVENTS_LATEST_PER_USER_SQL = """
+SELECT event_id, ts, user_id, event_type, value, props FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, event_id DESC) AS rn
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL) WHERE rn = 1
+"""
+
+EVENTS_HISTORY_PER_USER_SQL = """
+SELECT event_id, ts, user_id, event_type, value, props, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS valid_to,
+       lead(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL AS is_current
+FROM (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id, ts ORDER BY event_id DESC) AS rn
+        FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL) WHERE rn = 1)
+"""

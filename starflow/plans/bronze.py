@@ -66,3 +66,12 @@ def all_rejects(landing) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# -- Reference SQL (DuckDB, over the landing views) ---------------------------
+
+QUALITY_METRICS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{landing_table_name(e)}' AS table_name, '{name}' AS rule_name, "
+    f"count(*) FILTER (WHERE coalesce({sql}, false)) AS passed_rows, "
+    f"count(*) FILTER (WHERE NOT coalesce({sql}, false)) AS failed_rows FROM landing_{e}"
+    for e in ENTITIES for name, sql in BRONZE_RULES[e].items())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.functions.columns import days_between, month_start
+from starflow.plans.silver import with_silver
 
 
 def person_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -68,3 +69,43 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return (counts.join(sizes, "cohort_month")
             .select("cohort_month", "months_since", "cohort_size", "active",
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+# -- Reference SQL (DuckDB, over the landing views) ---------------------------
+
+_PERSON_ORDERS = """,
+po AS (SELECT c.customer_unique_id, o.order_id, o.order_purchase_timestamp
+       FROM silver_orders o JOIN silver_customers c USING (customer_id)
+       WHERE c.customer_unique_id IS NOT NULL),
+rev AS (SELECT order_id, sum(total_price) AS r FROM silver_order_items GROUP BY order_id),
+person AS (SELECT customer_unique_id, count(DISTINCT po.order_id) AS orders,
+                  min(order_purchase_timestamp) AS first_purchase,
+                  max(order_purchase_timestamp) AS last_purchase,
+                  coalesce(sum(rev.r), 0.0) AS spend
+           FROM po LEFT JOIN rev USING (order_id) GROUP BY customer_unique_id)
+"""
+
+REPEAT_CUSTOMERS_SQL = with_silver("orders", "customers", "order_items") + _PERSON_ORDERS + """
+SELECT customer_unique_id, orders, first_purchase, last_purchase, spend FROM person WHERE orders >= 2
+"""
+
+CUSTOMER_RFM_SQL = with_silver("orders", "customers", "order_items") + _PERSON_ORDERS + """
+SELECT customer_unique_id,
+       (epoch_us((SELECT max(order_purchase_timestamp) FROM silver_orders))
+        - epoch_us(last_purchase)) / 86400000000.0 AS recency_days,
+       orders AS frequency, spend AS monetary
+FROM person
+"""
+
+COHORT_RETENTION_SQL = with_silver("orders", "customers") + """,
+act AS (SELECT DISTINCT c.customer_unique_id,
+               CAST(date_trunc('month', timezone('UTC', o.order_purchase_timestamp)) AS DATE) AS month
+        FROM silver_orders o JOIN silver_customers c USING (customer_id)
+        WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL),
+coh AS (SELECT customer_unique_id, min(month) AS cohort_month FROM act GROUP BY 1),
+size AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY 1)
+SELECT coh.cohort_month, CAST(date_diff('month', coh.cohort_month, act.month) AS INTEGER) AS months_since,
+       size.cohort_size, count(*) AS active, count(*) / size.cohort_size AS retention
+FROM act JOIN coh USING (customer_unique_id) JOIN size USING (cohort_month)
+GROUP BY 1, 2, 3
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starflow.functions.columns import days_between, hours_between, weekday_name
 from starflow.functions.text import has_visible_text, letter_terms
+from starflow.plans.silver import with_silver
 
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
@@ -118,3 +119,90 @@ def review_comment_terms(reviews: DataFrame) -> DataFrame:
     per_review = terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("n"))
     return per_review.groupBy("term").agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("reviews"))
+
+
+# -- Reference SQL (DuckDB, over the landing views) ---------------------------
+
+_DAYS = "(epoch_us({a}) - epoch_us({b})) / 86400000000.0"
+
+ORDER_LIFECYCLE_SQL = with_silver("orders") + f"""
+SELECT order_id,
+       (epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp)) / 3600000000.0
+         AS approval_hours,
+       {_DAYS.format(a="order_delivered_carrier_date", b="order_approved_at")} AS carrier_days,
+       {_DAYS.format(a="order_delivered_customer_date", b="order_purchase_timestamp")} AS delivery_days,
+       {_DAYS.format(a="order_estimated_delivery_date", b="order_delivered_customer_date")}
+         AS estimate_slack_days
+FROM silver_orders
+"""
+
+LATE_DELIVERIES_SQL = with_silver("orders") + f"""
+SELECT order_id, customer_id, order_purchase_timestamp, order_estimated_delivery_date,
+       order_delivered_customer_date,
+       {_DAYS.format(a="order_delivered_customer_date", b="order_estimated_delivery_date")} AS days_late
+FROM silver_orders WHERE order_delivered_customer_date > order_estimated_delivery_date
+"""
+
+DELIVERY_TIMES_BY_STATE_SQL = with_silver("orders", "customers") + f"""
+SELECT c.customer_state, count(*) AS orders,
+       avg({_DAYS.format(a="o.order_delivered_customer_date", b="o.order_purchase_timestamp")})
+         AS avg_delivery_days,
+       avg({_DAYS.format(a="o.order_delivered_customer_date", b="o.order_estimated_delivery_date")})
+         AS avg_days_vs_estimate,
+       avg(CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1.0
+                WHEN o.order_delivered_customer_date IS NOT NULL
+                 AND o.order_estimated_delivery_date IS NOT NULL THEN 0.0 END) AS late_share
+FROM silver_orders o LEFT JOIN silver_customers c USING (customer_id)
+GROUP BY c.customer_state
+"""
+
+PURCHASE_HEATMAP_SQL = with_silver("orders") + """
+SELECT strftime(timezone('UTC', order_purchase_timestamp), '%a') AS day_of_week,
+       CAST(hour(timezone('UTC', order_purchase_timestamp)) AS INTEGER) AS hour, count(*) AS orders
+FROM silver_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+REVIEW_SCORE_BY_DELAY_SQL = with_silver("orders", "order_reviews") + f""",
+d AS (SELECT r.review_score,
+             floor({_DAYS.format(a="o.order_delivered_customer_date",
+                                 b="o.order_estimated_delivery_date")}) AS delay_days
+      FROM silver_order_reviews r JOIN silver_orders o USING (order_id)
+      WHERE r.review_score IS NOT NULL)
+SELECT CASE WHEN delay_days <= 0 THEN 'on_time' WHEN delay_days <= 3 THEN '1_3'
+            WHEN delay_days <= 7 THEN '4_7' WHEN delay_days <= 14 THEN '8_14'
+            ELSE '15_plus' END AS delay_band,
+       count(*) AS reviews, avg(review_score) AS avg_score,
+       avg(CASE WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM d WHERE delay_days IS NOT NULL GROUP BY 1
+"""
+
+REVIEW_RESPONSE_TIMES_SQL = with_silver("order_reviews") + """
+SELECT review_score, count(*) AS reviews,
+       avg(CASE WHEN regexp_matches(coalesce(review_comment_message, ''), '\\S') THEN 1.0 ELSE 0.0 END)
+         AS comment_share,
+       avg((epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0)
+         AS avg_answer_hours
+FROM silver_order_reviews GROUP BY review_score
+"""
+
+TIMELINE_VIOLATIONS_SQL = """
+SELECT order_id, order_status, list_filter([
+         CASE WHEN order_approved_at < order_purchase_timestamp THEN 'approved_before_purchase' END,
+         CASE WHEN order_delivered_carrier_date < order_approved_at THEN 'carrier_before_approval' END,
+         CASE WHEN order_delivered_customer_date < order_delivered_carrier_date
+              THEN 'delivered_before_carrier' END,
+         CASE WHEN order_estimated_delivery_date < order_purchase_timestamp
+              THEN 'estimate_before_purchase' END], lambda x: x IS NOT NULL) AS failed_checks
+FROM (SELECT DISTINCT * FROM landing_orders)
+WHERE coalesce(order_approved_at < order_purchase_timestamp, false)
+   OR coalesce(order_delivered_carrier_date < order_approved_at, false)
+   OR coalesce(order_delivered_customer_date < order_delivered_carrier_date, false)
+   OR coalesce(order_estimated_delivery_date < order_purchase_timestamp, false)
+"""
+
+REVIEW_COMMENT_TERMS_SQL = with_silver("order_reviews") + """,
+t AS (SELECT review_id, unnest(regexp_extract_all(lower(nfc_normalize(review_comment_message)),
+                                                  '\\p{L}+')) AS term
+      FROM silver_order_reviews WHERE review_comment_message IS NOT NULL)
+SELECT term, count(*) AS occurrences, count(DISTINCT review_id) AS reviews FROM t GROUP BY term
+"""

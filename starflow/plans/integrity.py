@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.functions.columns import email_valid
+from starflow.plans.silver import with_silver
 from starflow.sources.landing import landing_table_name
 
 # References between landing tables: (child, column, parent, column).
@@ -133,3 +134,37 @@ def validate_emails(customers: DataFrame) -> DataFrame:
     """Each customer's e-mail address with a well-formed flag."""
     return customers.select("customer_id", "customer_email",
                             email_valid("customer_email").alias("email_valid"))
+
+
+# -- Reference SQL (DuckDB, over the landing views) ---------------------------
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}.{cc}->{p}.{pc}' AS relation, count(*) AS child_rows,
+       count(*) FILTER (WHERE x.{cc} IS NULL) AS null_refs,
+       count(*) FILTER (WHERE x.{cc} IS NOT NULL AND v.ref IS NULL) AS missing_refs
+FROM landing_{c} x LEFT JOIN (SELECT DISTINCT {pc} AS ref FROM landing_{p}) v ON v.ref = x.{cc}"""
+    for c, cc, p, pc in RELATIONS)
+
+REPEATED_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT 'landing_{e}' AS table_name, sum(n) AS rows, sum(n) - sum(variants) AS exact_repeats,
+       coalesce(sum(n) FILTER (WHERE keyed), 0) AS keyed_rows,
+       count(*) FILTER (WHERE keyed) AS distinct_keys,
+       count(*) FILTER (WHERE keyed AND variants >= 2) AS conflicting_keys
+FROM (SELECT {', '.join(keys)}, sum(n) AS n, count(*) AS variants,
+             bool_and({' AND '.join(f'{k} IS NOT NULL' for k in keys)}) AS keyed
+      FROM (SELECT *, count(*) AS n FROM landing_{e} GROUP BY ALL)
+      GROUP BY {', '.join(keys)})"""
+    for e, keys in TABLE_KEYS.items())
+
+UNTRANSLATED_CATEGORIES_SQL = with_silver("products", "product_category") + """
+SELECT product_category_name, count(*) AS products FROM silver_products
+WHERE product_category_name NOT IN (SELECT product_category_name FROM silver_product_category)
+GROUP BY product_category_name
+"""
+
+VALIDATE_EMAILS_SQL = """
+SELECT customer_id, customer_email,
+       coalesce(regexp_full_match(customer_email,
+                '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}\\n?'), false) AS email_valid
+FROM landing_customers
+"""

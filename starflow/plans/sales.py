@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.functions.columns import month_start
+from starflow.plans.silver import with_silver
 
 
 def revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -201,3 +202,115 @@ def product_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                     (F.col("orders_together") / F.col("orders_a")).alias("confidence_a_b"),
                     (F.col("orders_together") / F.col("orders_b")).alias("confidence_b_a")))
+
+
+# -- Reference SQL (DuckDB, over the landing views) ---------------------------
+
+REVENUE_BY_CATEGORY_SQL = with_silver("order_items", "products") + """
+SELECT p.product_category_name, count(*) AS item_count, sum(i.price) AS price_sum,
+       sum(i.freight_value) AS freight_sum, sum(i.total_price) AS revenue
+FROM silver_order_items i LEFT JOIN silver_products p USING (product_id)
+GROUP BY p.product_category_name
+"""
+
+MONTHLY_SALES_SQL = with_silver("order_items", "orders") + """
+SELECT CAST(date_trunc('month', timezone('UTC', o.order_purchase_timestamp)) AS DATE) AS month,
+       count(DISTINCT i.order_id) AS orders, count(*) AS item_count, sum(i.total_price) AS revenue,
+       sum(i.total_price) / count(DISTINCT i.order_id) AS avg_order_value
+FROM silver_order_items i LEFT JOIN silver_orders o USING (order_id)
+GROUP BY 1
+"""
+
+MONTHLY_GROWTH_SQL = with_silver("order_items", "orders") + """,
+m AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', o.order_purchase_timestamp)) AS DATE) AS month,
+         sum(i.total_price) AS revenue
+  FROM silver_order_items i JOIN silver_orders o USING (order_id) GROUP BY 1)
+SELECT a.month, a.revenue, b.revenue AS prev_revenue,
+       (a.revenue - b.revenue) / b.revenue AS growth,
+       sum(a.revenue) OVER (ORDER BY a.month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS cumulative_revenue
+FROM m a LEFT JOIN m b ON b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+SALES_BY_STATE_SQL = with_silver("order_items", "orders", "customers") + """
+SELECT c.customer_state, count(DISTINCT i.order_id) AS orders,
+       count(DISTINCT c.customer_unique_id) AS buyers, count(*) AS item_count,
+       sum(i.total_price) AS revenue
+FROM silver_order_items i LEFT JOIN silver_orders o USING (order_id)
+LEFT JOIN silver_customers c ON c.customer_id = o.customer_id
+GROUP BY c.customer_state
+"""
+
+SELLER_SCORECARD_SQL = with_silver("order_items", "orders", "order_reviews") + """,
+so AS (SELECT DISTINCT seller_id, order_id FROM silver_order_items)
+SELECT v.seller_id, v.item_count, v.orders, v.revenue, v.freight_sum,
+       s.avg_review_score, l.late_share
+FROM (SELECT seller_id, count(*) AS item_count, count(DISTINCT order_id) AS orders,
+             sum(price) AS revenue, sum(freight_value) AS freight_sum
+      FROM silver_order_items GROUP BY seller_id) v
+LEFT JOIN (SELECT so.seller_id, avg(r.review_score) AS avg_review_score
+           FROM so JOIN silver_order_reviews r USING (order_id) GROUP BY so.seller_id) s
+  USING (seller_id)
+LEFT JOIN (SELECT so.seller_id,
+                  avg(CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date
+                           THEN 1.0 ELSE 0.0 END) AS late_share
+           FROM so JOIN silver_orders o USING (order_id) GROUP BY so.seller_id) l
+  USING (seller_id)
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_silver("order_items", "products") + """
+SELECT product_category_name, rank, product_id, revenue, item_count FROM (
+  SELECT p.product_category_name, i.product_id, sum(i.price) AS revenue, count(*) AS item_count,
+         CAST(row_number() OVER (PARTITION BY p.product_category_name
+                                 ORDER BY sum(i.price) DESC, i.product_id) AS INTEGER) AS rank
+  FROM silver_order_items i JOIN silver_products p USING (product_id)
+  GROUP BY p.product_category_name, i.product_id)
+WHERE rank <= 10
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_silver("order_items") + """,
+per_order AS (SELECT order_id, count(*) AS lines_per_order, sum(total_price) AS r
+              FROM silver_order_items GROUP BY order_id)
+SELECT lines_per_order, count(*) AS orders,
+       count(*) / (SELECT count(*) FROM per_order) AS share, avg(r) AS avg_order_revenue
+FROM per_order GROUP BY lines_per_order
+"""
+
+FREIGHT_SHARE_BY_ROUTE_SQL = with_silver("order_items", "orders", "customers", "sellers") + """
+SELECT s.seller_state, c.customer_state, count(*) AS lines, avg(i.freight_value) AS avg_freight,
+       sum(i.freight_value) / sum(i.total_price) AS freight_share
+FROM silver_order_items i
+LEFT JOIN silver_sellers s USING (seller_id)
+LEFT JOIN silver_orders o USING (order_id)
+LEFT JOIN silver_customers c ON c.customer_id = o.customer_id
+GROUP BY s.seller_state, c.customer_state
+"""
+
+PRODUCT_PAIRS_SQL = with_silver("order_items") + """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM silver_order_items
+            WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       na.n AS orders_a, nb.n AS orders_b, count(*) / na.n AS confidence_a_b,
+       count(*) / nb.n AS confidence_b_a
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id, na.n, nb.n
+HAVING count(*) >= 2
+"""
+
+STAR_SALES_SQL = with_silver("order_items", "orders", "customers", "products",
+                             "product_category") + """,
+pc AS (SELECT p.product_id, max(c.product_category_name_english) AS category_english
+       FROM silver_products p LEFT JOIN silver_product_category c USING (product_category_name)
+       GROUP BY p.product_id)
+SELECT CAST(year(timezone('UTC', o.order_purchase_timestamp)) AS INTEGER) AS purchase_year,
+       c.customer_state, pc.category_english, count(*) AS item_count,
+       sum(i.price + i.freight_value) AS revenue
+FROM silver_order_items i
+LEFT JOIN silver_orders o USING (order_id)
+LEFT JOIN silver_customers c ON c.customer_id = o.customer_id
+LEFT JOIN pc ON pc.product_id = i.product_id
+GROUP BY 1, 2, 3
+"""

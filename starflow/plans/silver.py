@@ -36,6 +36,11 @@ class SilverSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    @property
+    def columns(self) -> list[str]:
+        """Column names in declared order (the DDL is a flat ``name TYPE`` list)."""
+        return [part.split()[0] for part in self.ddl.split(",")]
+
 
 def enforce_schema(df: DataFrame, ddl: str, required: tuple[str, ...] = ()) -> DataFrame:
     """Project to a declared schema: columns in order, cast to their types.
@@ -171,3 +176,64 @@ def merge_latest(cleaned: DataFrame, entity: str) -> DataFrame:
 def silver(bronze_df: DataFrame, entity: str, clock: Column | None = None) -> DataFrame:
     """Current silver table of ``entity`` from its bronze rows."""
     return merge_latest(clean(bronze_df, entity, clock), entity)
+
+
+# -- Reference SQL ------------------------------------------------------------
+# DuckDB text of each current silver table without ``ingest_at`` (one delivery,
+# so every row shares it), over views named like the landing tables.  Ties are
+# broken exactly as :func:`merge_latest` breaks them: remaining columns in
+# schema order, descending, NULLs last.  Tests compare the Spark tables and the
+# reports built on them with these.
+
+_REFERENCE_SELECT = {
+    "customers": "customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, "
+                 "customer_state",
+    "geolocation": "geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, "
+                   "geolocation_city, geolocation_state",
+    "orders": "order_id, customer_id, upper(order_status) AS order_status, "
+              "order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, "
+              "order_delivered_customer_date, order_estimated_delivery_date",
+    "order_items": "order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, "
+                   "freight_value, price + freight_value AS total_price",
+    "order_reviews": "review_id, order_id, review_score, CASE WHEN review_score > 4 THEN 'Excellent' "
+                     "WHEN review_score > 3 THEN 'Good' WHEN review_score > 2 THEN 'Average' "
+                     "WHEN review_score > 1 THEN 'Poor' ELSE 'Very Poor' END AS rating, "
+                     "review_comment_message, review_creation_date, review_answer_timestamp",
+    "payments": "order_id, payment_sequential, upper(payment_type) AS payment_type, "
+                "payment_installments, payment_value, "
+                "payment_installments * payment_value AS total_amount",
+    "products": "product_id, upper(product_category_name) AS product_category_name, "
+                "product_name_lenght AS product_name_length, "
+                "product_description_lenght AS product_description_length, product_photos_qty, "
+                "product_weight_g, product_weight_g / 1000 AS product_weight_kg, "
+                "product_length_cm, product_height_cm, product_width_cm, "
+                "product_length_cm * product_height_cm * product_width_cm AS product_volume_cm3",
+    "product_category": "upper(product_category_name) AS product_category_name, "
+                        "upper(product_category_name_english) AS product_category_name_english",
+    "sellers": "seller_id, seller_zip_code_prefix, upper(seller_city) AS seller_city, seller_state",
+}
+
+_REFERENCE_WHERE = {"sellers": "seller_zip_code_prefix > 0"}
+
+
+def _reference_sql(entity: str) -> str:
+    from starflow.plans.rules import BRONZE_RULES
+    spec = SILVER[entity]
+    rules = " AND ".join(f"coalesce({sql}, false)" for sql in BRONZE_RULES[entity].values())
+    where = rules + "".join(f" AND {k} IS NOT NULL" for k in spec.keys)
+    if entity in _REFERENCE_WHERE:
+        where += f" AND {_REFERENCE_WHERE[entity]}"
+    rest = [c for c in spec.columns if c not in spec.keys and c != SEQUENCE]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in rest) or "1"
+    keys = ", ".join(spec.keys)
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
+            f"ORDER BY {order}) AS _rn FROM (SELECT {_REFERENCE_SELECT[entity]} "
+            f"FROM landing_{entity} WHERE {where})) WHERE _rn = 1")
+
+
+SILVER_REFERENCE_SQL: dict[str, str] = {e: _reference_sql(e) for e in SILVER}
+
+
+def with_silver(*entities: str) -> str:
+    """``WITH silver_<entity> AS (...)`` clauses for reference SQL of reports."""
+    return "WITH " + ",\n".join(f"silver_{e} AS ({SILVER_REFERENCE_SQL[e]})" for e in entities) + "\n"
