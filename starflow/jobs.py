@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starflow.operators import keyed
-from starflow.plans import approx, buyers, delivery, integrity, payments, places, sales
+from starflow.plans import approx, buyers, delivery, integrity, models, payments, places, sales
 from starflow.plans import bronze as bronze_layer
 from starflow.plans.warehouse import BatchWarehouse
 from starflow.streaming import refresh
@@ -287,6 +287,26 @@ def events_history_per_user(spark, data_dir) -> DataFrame:
     return keyed.history(_events(spark, data_dir), EVENT_KEY, EVENT_SEQUENCE)
 
 
+# Learning ----------------------------------------------------------------------
+
+def customer_segments(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    return models.customer_segments(w.silver("orders"), w.silver("customers"), w.silver("order_items"))
+
+
+def review_score_model(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    return models.review_score_model(w.silver("orders"), w.silver("order_items"),
+                                     w.silver("order_reviews"))
+
+
+def late_delivery_model(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    return models.late_delivery_model(w.silver("orders"), w.silver("order_items"),
+                                      w.silver("customers"), w.silver("sellers"),
+                                      w.silver("products"))
+
+
 # Incremental and live --------------------------------------------------------
 
 def full_refresh(spark, landing_dir) -> DataFrame:
