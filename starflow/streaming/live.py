@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starflow.operators.keyed import latest_per_key
+from starflow.sources.tables import partition_values
 from starflow.streaming.tables import BATCH, BUCKET, KeyedTable
 
 
@@ -54,7 +55,8 @@ class RetractingTotals:
         self.contributions.apply(contrib, batch_id)
         log = self.spark.read.parquet(self.contributions.log_path)
         current = log.where(F.col(BATCH) == batch_id)
-        touched = [r[0] for r in current.select(BUCKET).distinct().collect()]
+        touched = [int(v) for v in partition_values(
+            self.spark, f"{self.contributions.log_path}/{BATCH}={batch_id}", BUCKET)]
         earlier = log.where((F.col(BATCH) < batch_id) & F.col(BUCKET).isin(touched))
         previous = (latest_per_key(earlier.drop(BUCKET), self.keys, BATCH)
                     .join(current.select(*self.keys), self.keys, "left_semi"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starflow.sources.tables import path_exists
+from starflow.sources.tables import partition_values, path_exists
 from starflow.operators.keyed import first_per_key, latest_per_key, versions, with_validity
 
 BUCKET = "_bucket"
@@ -102,7 +102,10 @@ class KeyedTable:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; safe to call again with the same batch."""
         reduced = self.kind.reduce_batch(batch, self.keys, self.sequence)
-        rows = reduced.withColumn(BUCKET, self._bucket()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        # One task per bucket writes it, so each batch adds one file per bucket.
+        rows = (reduced.withColumn(BUCKET, self._bucket())
+                .withColumn(BATCH, F.lit(batch_id).cast("long"))
+                .repartition(BUCKET))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH, BUCKET).parquet(self.log_path))
         self._rebuild(batch_id, rows.schema)
@@ -111,11 +114,16 @@ class KeyedTable:
         if not path_exists(self.spark, self.log_path):
             return
         log = self.spark.read.schema(schema).parquet(self.log_path)
-        # The touched buckets: at most ``buckets`` small integers.
-        touched = [r[0] for r in log.where(F.col(BATCH) == batch_id).select(BUCKET).distinct().collect()]
+        # The touched buckets are the bucket folders this batch wrote: at most
+        # ``buckets`` small integers, read from the file listing.
+        touched = [int(v) for v in partition_values(
+            self.spark, f"{self.log_path}/{BATCH}={batch_id}", BUCKET)]
         if not touched:
             return
-        folded = self.kind.fold_log(log.where(F.col(BUCKET).isin(touched)), self.keys, self.sequence)
+        # Clustering by bucket serves the fold (the bucket is a function of the
+        # key, so grouping by (bucket, key) is grouping by key) and the write.
+        touched_log = log.where(F.col(BUCKET).isin(touched)).repartition(BUCKET)
+        folded = self.kind.fold_log(touched_log, [BUCKET, *self.keys], self.sequence)
         cols = [c for c in folded.columns if c not in (BATCH, BUCKET)]
         (folded.select(*cols, BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
