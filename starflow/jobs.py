@@ -114,8 +114,8 @@ def payment_reconciliation(spark, landing_dir) -> DataFrame:
 
 def star_sales(spark, landing_dir) -> DataFrame:
     w = _w(spark, landing_dir)
-    return sales.star_sales(w.gold("fact_sales"), w.gold("dim_orders"),
-                            w.gold("dim_customer"), w.gold("dim_products"))
+    return sales.star_sales(w.gold("fact_sales"), w.current("dim_orders"),
+                            w.current("dim_customer"), w.current("dim_products"))
 
 
 def sales_by_customer_version(spark, landing_dir) -> DataFrame:

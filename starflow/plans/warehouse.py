@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starflow.operators.keyed import latest_per_key
 from starflow.plans import bronze as bronze_layer
 from starflow.plans import gold as gold_layer
 from starflow.plans import silver as silver_layer
@@ -52,6 +53,20 @@ class BatchWarehouse:
         return self._memo("gold", name, build)
 
     def current(self, name: str) -> DataFrame:
-        """Current rows of a gold table (the open version of each key)."""
-        df = self.gold(name)
-        return df.where(F.col("is_current")) if "is_current" in df.columns else df
+        """Current rows of a gold table: the open version of each key.
+
+        For a history table the open version is the latest one, so it is
+        computed as a latest-per-key reduction of the source rows rather than
+        by building every validity interval and filtering.
+        """
+        g = gold_layer.spec(name)
+        if g.merge != "history":
+            return self.gold(name)
+        lookups = {e: self.silver(e) for e in g.lookups}
+        rows = g.source(self.silver_versions(g.driver), lookups, self.clock)
+        latest = latest_per_key(rows, g.keys, g.sequence)
+        return latest.select(
+            *latest.columns,
+            F.col(g.sequence).alias("valid_from"),
+            F.lit(None).cast("timestamp").alias("valid_to"),
+            F.lit(True).alias("is_current"))

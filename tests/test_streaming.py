@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from starflow.operators.keyed import first_per_key, history, latest_per_key
+from starflow.plans.bronze import TABLE_NAMES
+from starflow.plans.gold import GOLD
+from starflow.plans.warehouse import BatchWarehouse
 from starflow.session import require_checkpoint_dir
 from starflow.sources.landing import ENTITIES, read_landing
 from starflow.streaming.live import RetractingTotals
@@ -94,6 +97,12 @@ def test_incremental_refresh_equals_full_refresh(spark, sf0001):
     incremental = {r.table_name: r.row_count for r in refresh.row_counts().collect()}
     full = {r.table_name: r.row_count for r in full_refresh(spark, sf0001, buckets=4).collect()}
     assert incremental == full
+    # The streaming tables hold what the batch jobs compute over one delivery.
+    w = BatchWarehouse(spark, sf0001)
+    batch = {f"bronze.{TABLE_NAMES[e]}": w.bronze(e).count() for e in ENTITIES}
+    batch.update({f"silver.{TABLE_NAMES[e]}": w.silver(e).count() for e in ENTITIES})
+    batch.update({f"gold.{g}": w.gold(g).count() for g in GOLD})
+    assert full == batch
     # Nothing new: another run starts no batch and leaves every count unchanged.
     before = os.listdir(lake.root.replace("file:", "") + "/silver/orders/log")
     refresh.run()
