@@ -90,6 +90,9 @@ class Refresh:
     quality: bool = True
     gold_tables: tuple[str, ...] = tuple(gold_layer.GOLD)
     entities: tuple[str, ...] = ENTITIES
+    # Bound on landing files per micro-batch (None: all new files in one batch,
+    # so one delivery shares one ingest_at).  Set it for large backfills.
+    max_files_per_trigger: int | None = None
     _active: list[StreamingQuery] = field(default_factory=list)
     _stopped: threading.Event = field(default_factory=threading.Event)
 
@@ -106,8 +109,10 @@ class Refresh:
 
     # -- stream starters ----------------------------------------------------
     def _start_bronze(self, entity: str) -> list[StreamingQuery]:
-        src = (self.spark.readStream.schema(landing_schema(entity))
-               .parquet(self.landing[entity]))
+        reader = self.spark.readStream.schema(landing_schema(entity))
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        src = reader.parquet(self.landing[entity])
         queries = [
             bronze_layer.bronze(src, entity).writeStream
             .queryName(f"bronze_{entity}")

@@ -179,3 +179,20 @@ def test_typed_payment_feed(spark):
         ("o9", "99999999999", "card", "1", "5")], LANDING_DDL["payment_feed"])
     got = {r.order_id: (r.payment_sequential, r.payment_value) for r in typed_payments(feed).collect()}
     assert got == {"o1": (1, 12.5), "o4": (2, 100.0)}
+
+
+def test_keyed_operators_with_a_hot_key(spark):
+    """One key holds a third of the rows: results stay exact and whole."""
+    rng = random.Random(11)
+    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", rng.choice("xyz"), rng.randint(0, 500))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, v string, seq int").repartition(8)
+    got = sorted(((r.key, r.v, r.valid_from, r.valid_to, r.is_current)
+                  for r in history(df, ["key"], "seq", bucket_seconds=25).collect()), key=repr)
+    assert got == _brute_history(rows)
+    latest = {r.key: (r.seq, r.v) for r in latest_per_key(df, ["key"], "seq").collect()}
+    expected = {}
+    for k, v, s in rows:
+        if k not in expected or (s, v) > expected[k]:
+            expected[k] = (s, v)
+    assert latest == expected
