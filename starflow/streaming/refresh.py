@@ -317,3 +317,59 @@ def hourly_orders_stream(spark: SparkSession, landing_dir: str, buckets: int = 1
     live.hourly_orders(spark, src, path, refresh.lake.checkpoint("live", "hourly_orders"),
                        buckets).awaitTermination()
     return live.hourly_orders_result(spark, path).select("window_start", "window_end", "rows", "orders")
+
+
+# -- Reference SQL (DuckDB, over the landing views) ---------------------------
+
+def _bronze_count_sql(entity: str) -> str:
+    from starflow.plans.rules import BRONZE_RULES
+    rules = " AND ".join(f"coalesce({sql}, false)" for sql in BRONZE_RULES[entity].values())
+    return f"SELECT count(*) FROM landing_{entity} WHERE {rules}"
+
+
+def _silver_count_sql(entity: str) -> str:
+    return f"SELECT count(*) FROM ({silver_layer.SILVER_REFERENCE_SQL[entity]})"
+
+
+# Rows of every table after one refresh over the landing tables: silver keeps
+# one row per key, every dimension one version per key (one delivery) and the
+# date dimension one row per purchase day.
+_GOLD_COUNT_SQL = {
+    "dim_customer": _silver_count_sql("customers"),
+    "dim_seller": _silver_count_sql("sellers"),
+    "dim_products": _silver_count_sql("products"),
+    "dim_date": "SELECT count(DISTINCT CAST(timezone('UTC', order_purchase_timestamp) AS DATE)) "
+                f"FROM ({silver_layer.SILVER_REFERENCE_SQL['orders']}) "
+                "WHERE order_purchase_timestamp IS NOT NULL",
+    "dim_orders": _silver_count_sql("orders"),
+    "dim_payments": _silver_count_sql("payments"),
+    "dim_review": _silver_count_sql("order_reviews"),
+    "fact_sales": _silver_count_sql("order_items"),
+}
+
+REFRESH_COUNTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, 'bronze.{bronze_layer.TABLE_NAMES[e]}' AS table_name, "
+     f"({_bronze_count_sql(e)}) AS row_count" for e in ENTITIES]
+    + [f"SELECT 'silver', 'silver.{bronze_layer.TABLE_NAMES[e]}', ({_silver_count_sql(e)})"
+       for e in ENTITIES]
+    + [f"SELECT 'gold', 'gold.{name}', ({sql})" for name, sql in _GOLD_COUNT_SQL.items()])
+
+STREAMING_DAILY_REVENUE_SQL = silver_layer.with_silver("order_items", "orders") + """
+SELECT CAST(timezone('UTC', o.order_purchase_timestamp) AS DATE) AS day, count(*) AS item_count,
+       sum(i.total_price) AS revenue
+FROM silver_order_items i LEFT JOIN silver_orders o USING (order_id)
+GROUP BY 1
+"""
+
+ORDER_STATUS_BOARD_SQL = silver_layer.with_silver("orders") + """
+SELECT order_status, count(*) AS orders FROM silver_orders GROUP BY order_status
+"""
+
+HOURLY_ORDERS_STREAM_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', order_purchase_timestamp)) AS window_start,
+       date_trunc('hour', timezone('UTC', order_purchase_timestamp)) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS rows, count(DISTINCT order_id) AS orders
+FROM ({_bronze_count_sql("orders").replace("SELECT count(*)", "SELECT *")})
+WHERE order_purchase_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ import pytest
 
 from starflow import jobs
 from starflow.plans import bronze, buyers, delivery, integrity, payments, places, sales
+from starflow.streaming import refresh
 from tests.compare import diff_rows, duck, spark_rows
 
 CASES = {
@@ -51,6 +52,10 @@ CASES = {
     "events_first_per_user": (jobs.events_first_per_user, jobs.EVENTS_FIRST_PER_USER_SQL),
     "events_latest_per_user": (jobs.events_latest_per_user, jobs.EVENTS_LATEST_PER_USER_SQL),
     "events_history_per_user": (jobs.events_history_per_user, jobs.EVENTS_HISTORY_PER_USER_SQL),
+    "full_refresh": (jobs.full_refresh, refresh.REFRESH_COUNTS_SQL),
+    "streaming_daily_revenue": (jobs.streaming_daily_revenue, refresh.STREAMING_DAILY_REVENUE_SQL),
+    "order_status_board": (jobs.order_status_board, refresh.ORDER_STATUS_BOARD_SQL),
+    "hourly_orders_stream": (jobs.hourly_orders_stream, refresh.HOURLY_ORDERS_STREAM_SQL),
 }
 
 
