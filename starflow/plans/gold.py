@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starflow.functions.columns import date_key, iso_week, line_total, upper_case, weekday_name
 from starflow.operators.keyed import (
-    first_seen_history, history, latest_per_key, lookup_left, lookup_unique, one_per_key)
+    first_seen_history, history, latest_per_key, lookup_left, lookup_unique)
 from starflow.operators.quality import filter_not_null
 
 Lookups = Mapping[str, DataFrame]
@@ -35,19 +35,18 @@ def _clock(clock: Column | None) -> Column:
 
 
 def _geo_lookup(geolocation: DataFrame, zip_name: str, city_name: str, state_name: str) -> DataFrame:
-    geo = geolocation.select(
+    return geolocation.select(
         F.col("geolocation_zip_code_prefix").alias(zip_name),
         upper_case("geolocation_city").alias(city_name),
         F.col("geolocation_state").alias(state_name),
     )
-    return one_per_key(geo, [zip_name])
 
 
 def customer_source(customers: DataFrame, lookups: Lookups, clock=None) -> DataFrame:
     """Customers with city upper-cased and the zip's city and state looked up."""
     geo = _geo_lookup(lookups["geolocation"], "customer_zip_code_prefix", "geo_city", "geo_state")
     rows = customers.withColumn("customer_city", upper_case("customer_city"))
-    return lookup_left(rows, geo, ["customer_zip_code_prefix"]).select(
+    return lookup_unique(rows, geo, ["customer_zip_code_prefix"]).select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state",
         "geo_city", "geo_state", "ingest_at")
 
@@ -57,7 +56,7 @@ def seller_source(sellers: DataFrame, lookups: Lookups, clock=None) -> DataFrame
     geo = _geo_lookup(lookups["geolocation"], "seller_zip_code_prefix",
                       "geolocation_city", "geolocation_state")
     rows = filter_not_null(sellers, "seller_id", "seller_zip_code_prefix")
-    return lookup_left(rows, geo, ["seller_zip_code_prefix"]).select(
+    return lookup_unique(rows, geo, ["seller_zip_code_prefix"]).select(
         "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
         "geolocation_city", "geolocation_state", "ingest_at")
 

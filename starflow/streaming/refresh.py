@@ -38,7 +38,7 @@ from starflow.plans import bronze as bronze_layer
 from starflow.plans import gold as gold_layer
 from starflow.plans import silver as silver_layer
 from starflow.session import require_checkpoint_dir
-from starflow.sources.landing import ENTITIES, landing_schema
+from starflow.sources.landing import ENTITIES, landing_schema, stream_landing
 from starflow.sources.tables import path_exists, register_table
 from starflow.operators.keyed import latest_per_key
 from starflow.streaming import live
@@ -109,10 +109,7 @@ class Refresh:
 
     # -- stream starters ----------------------------------------------------
     def _start_bronze(self, entity: str) -> list[StreamingQuery]:
-        reader = self.spark.readStream.schema(landing_schema(entity))
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        src = reader.parquet(self.landing[entity])
+        src = stream_landing(self.spark, self.landing[entity], entity, self.max_files_per_trigger)
         queries = [
             bronze_layer.bronze(src, entity).writeStream
             .queryName(f"bronze_{entity}")

@@ -33,7 +33,6 @@ from starflow.operators.keyed import first_per_key, latest_per_key, versions, wi
 
 BUCKET = "_bucket"
 BATCH = "_batch"
-HISTORY = ("valid_from", "valid_to", "is_current")
 
 
 @dataclass(frozen=True)

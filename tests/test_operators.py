@@ -196,3 +196,37 @@ def test_keyed_operators_with_a_hot_key(spark):
         if k not in expected or (s, v) > expected[k]:
             expected[k] = (s, v)
     assert latest == expected
+
+
+def _brute_pairs(lines, min_orders):
+    from collections import defaultdict
+    from itertools import combinations
+    baskets = defaultdict(set)
+    for o, p in lines:
+        if p is not None:
+            baskets[o].add(p)
+    per_product = defaultdict(int)
+    together = defaultdict(int)
+    for prods in baskets.values():
+        for p in prods:
+            per_product[p] += 1
+        for a, b in combinations(sorted(prods), 2):
+            together[(a, b)] += 1
+    return sorted((a, b, n, per_product[a], per_product[b])
+                  for (a, b), n in together.items() if n >= min_orders)
+
+
+def test_product_pairs_with_large_baskets(spark):
+    from starflow.plans.sales import product_pairs
+    rng = random.Random(5)
+    lines = []
+    for o in range(300):                       # ordinary baskets
+        for _ in range(rng.randint(1, 4)):
+            lines.append((f"o{o}", f"p{rng.randint(0, 40):02d}"))
+    for g, span in (("big1", range(0, 30)), ("big2", range(10, 45)), ("big3", range(50, 80))):
+        lines += [(g, f"p{i:02d}") for i in span]          # large baskets
+    lines += [("o1", None), ("o2", "p01"), ("o2", "p01")]
+    df = spark.createDataFrame(lines, "order_id string, product_id string")
+    got = sorted((r.product_a, r.product_b, r.orders_together, r.orders_a, r.orders_b)
+                 for r in product_pairs(df, min_orders=2, max_basket=8).collect())
+    assert got == _brute_pairs(lines, 2)

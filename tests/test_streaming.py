@@ -108,3 +108,29 @@ def test_incremental_refresh_equals_full_refresh(spark, sf0001):
     refresh.run()
     assert {r.table_name: r.row_count for r in refresh.row_counts().collect()} == incremental
     assert os.listdir(lake.root.replace("file:", "") + "/silver/orders/log") == before
+
+
+def test_keyed_table_recovers_from_a_failure_between_its_two_writes(spark, monkeypatch):
+    df = _events(spark)
+    parts = [df.where(F.col("event_id") % 3 == p) for p in range(3)]
+    clean = KeyedTable(spark, _scratch(spark, "clean"), ["user"], "ts", "history", buckets=4)
+    for i, part in enumerate(parts):
+        clean.apply(part, i)
+
+    crashed = KeyedTable(spark, _scratch(spark, "crashed"), ["user"], "ts", "history", buckets=4)
+    crashed.apply(parts[0], 0)
+    real_rebuild = KeyedTable._rebuild
+
+    def fail(self, batch_id, schema):
+        raise RuntimeError("stopped between the log write and the table write")
+
+    monkeypatch.setattr(KeyedTable, "_rebuild", fail)
+    try:
+        crashed.apply(parts[1], 1)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(KeyedTable, "_rebuild", real_rebuild)
+    crashed.apply(parts[1], 1)          # the retried batch
+    crashed.apply(parts[2], 2)
+    cols = clean.read().columns
+    assert diff_rows(spark_rows(crashed.read().select(*cols)), spark_rows(clean.read())) == []
