@@ -32,18 +32,23 @@ def _quote(name: str) -> str:
 
 
 def register_table(spark: SparkSession, name: str, path: str,
-                   properties: Mapping[str, str] | None = None, comment: str = "") -> None:
+                   properties: Mapping[str, str] | None = None, comment: str = "",
+                   columns: str | None = None, partitioned_by: tuple[str, ...] = ()) -> None:
     """Register a Parquet folder as the external table ``db.table``.
 
     Re-registering points the name at the new folder; the data itself is never
-    touched (dropping an external table removes only its catalog entry).
+    touched (dropping an external table removes only its catalog entry).  Give
+    ``columns`` (DDL) for a folder that may hold no data files yet.
     """
     db = name.split(".", 1)[0] if "." in name else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
-    sql = f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{path}'"
+    sql = f"CREATE TABLE {_quote(name)}" + (f" ({columns})" if columns else "") + " USING parquet"
+    if partitioned_by:
+        sql += f" PARTITIONED BY ({', '.join(partitioned_by)})"
+    sql += f" LOCATION '{path}'"
     if comment:
         sql += f" COMMENT '{comment}'"
     if props:

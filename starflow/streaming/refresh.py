@@ -46,6 +46,12 @@ from starflow.streaming.tables import BATCH, BUCKET, KeyedTable
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Columns of the per-batch quality outputs of bronze.
+QUALITY_DDL = {
+    "rejected": "table_name STRING, row_key STRING, failed_rules ARRAY<STRING>, record STRING",
+    "metrics": "table_name STRING, rule_name STRING, passed_rows BIGINT, failed_rows BIGINT",
+}
+
 
 def landing_glob(base_dir: str, entity: str) -> str:
     """Stream path of a landing table stored as ``landing_<entity>.parquet``.
@@ -229,12 +235,49 @@ class Refresh:
         return self.spark.createDataFrame([], "_empty int")
 
     def register(self) -> None:
-        """Register every table in the session catalog with its layer tag and comment."""
+        """Register every table in the session catalog with its layer tag and comment.
+
+        The quarantine and per-rule counts of each bronze table are registered as
+        ``quality.rejected_<table>`` and ``quality.metrics_<table>``.
+        """
         for layer, name, path in self.table_paths():
             if not path_exists(self.spark, path):
                 continue
             comment = gold_layer.spec(name.split(".", 1)[1]).comment if layer == "gold" else ""
             register_table(self.spark, name, path, {"quality": layer}, comment)
+        for e in self.entities:
+            table = bronze_layer.TABLE_NAMES[e]
+            for kind, path in (("rejected", self.lake.rejected(e)), ("metrics", self.lake.metrics(e))):
+                if path_exists(self.spark, path):
+                    register_table(self.spark, f"quality.{kind}_{table}", path,
+                                   {"quality": "bronze"}, f"Bronze {kind} rows of {table}",
+                                   columns=QUALITY_DDL[kind] + f", {BATCH} BIGINT",
+                                   partitioned_by=(BATCH,))
+
+    def _quality_frames(self, kind: str) -> list[DataFrame]:
+        paths = [self.lake.rejected(e) if kind == "rejected" else self.lake.metrics(e)
+                 for e in self.entities]
+        schema = QUALITY_DDL[kind] + f", {BATCH} BIGINT"
+        frames = [self.spark.read.schema(schema).parquet(p).drop(BATCH) for p in paths
+                  if path_exists(self.spark, p)]
+        return frames or [self.spark.createDataFrame([], QUALITY_DDL[kind])]
+
+    def quality_metrics(self) -> DataFrame:
+        """Passed and failed rows per bronze rule over every delivery processed so far."""
+        frames = self._quality_frames("metrics")
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.groupBy("table_name", "rule_name").agg(
+            F.sum("passed_rows").alias("passed_rows"), F.sum("failed_rows").alias("failed_rows"))
+
+    def rejected_rows(self) -> DataFrame:
+        """Every landing row bronze dropped so far, with the rules it broke."""
+        frames = self._quality_frames("rejected")
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
 
 def new_lake(spark: SparkSession, prefix: str = "lake") -> Lake:
@@ -363,8 +406,9 @@ SELECT order_status, count(*) AS orders FROM silver_orders GROUP BY order_status
 """
 
 HOURLY_ORDERS_STREAM_SQL = f"""
-SELECT date_trunc('hour', timezone('UTC', order_purchase_timestamp)) AS window_start,
-       date_trunc('hour', timezone('UTC', order_purchase_timestamp)) + INTERVAL 1 HOUR AS window_end,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', order_purchase_timestamp))) AS window_start,
+       timezone('UTC', date_trunc('hour', timezone('UTC', order_purchase_timestamp))
+                       + INTERVAL 1 HOUR) AS window_end,
        count(*) AS rows, count(DISTINCT order_id) AS orders
 FROM ({_bronze_count_sql("orders").replace("SELECT count(*)", "SELECT *")})
 WHERE order_purchase_timestamp IS NOT NULL

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starflow.operators.keyed import first_per_key, history, latest_per_key
 from starflow.plans.bronze import TABLE_NAMES
+from starflow.plans.rules import BRONZE_RULES
 from starflow.plans.gold import GOLD
 from starflow.plans.warehouse import BatchWarehouse
 from starflow.session import require_checkpoint_dir
@@ -103,6 +104,13 @@ def test_incremental_refresh_equals_full_refresh(spark, sf0001):
     batch.update({f"silver.{TABLE_NAMES[e]}": w.silver(e).count() for e in ENTITIES})
     batch.update({f"gold.{g}": w.gold(g).count() for g in GOLD})
     assert full == batch
+    # Per-rule counts and the quarantine, kept per micro-batch, cover each landing row once.
+    from starflow import jobs
+    assert diff_rows(spark_rows(refresh.quality_metrics()),
+                     spark_rows(jobs.quality_metrics(spark, sf0001))) == []
+    assert refresh.rejected_rows().count() == jobs.rejected_rows(spark, sf0001).count()
+    refresh.register()
+    assert spark.table("quality.metrics_orders").count() == 2 * len(BRONZE_RULES["orders"])
     # Nothing new: another run starts no batch and leaves every count unchanged.
     before = os.listdir(lake.root.replace("file:", "") + "/silver/orders/log")
     refresh.run()
