@@ -230,3 +230,21 @@ def test_product_pairs_with_large_baskets(spark):
     got = sorted((r.product_a, r.product_b, r.orders_together, r.orders_a, r.orders_b)
                  for r in product_pairs(df, min_orders=2, max_basket=8).collect())
     assert got == _brute_pairs(lines, 2)
+
+
+def test_history_intervals_are_contiguous_and_current_rows_equal_latest(spark):
+    rng = random.Random(13)
+    rows = [(rng.choice("abcd"), rng.choice(["x", "y", None]), rng.randint(0, 30)) for _ in range(200)]
+    df = spark.createDataFrame(rows, "key string, v string, seq int")
+    hist = history(df, ["key"], "seq", bucket_seconds=4).collect()
+    by_key = {}
+    for r in hist:
+        by_key.setdefault(r.key, []).append(r)
+    for versions in by_key.values():
+        versions.sort(key=lambda r: r.valid_from)
+        for earlier, later in zip(versions, versions[1:]):
+            assert earlier.valid_to == later.valid_from and not earlier.is_current
+        assert versions[-1].valid_to is None and versions[-1].is_current
+    current = {r.key: (r.v, r.seq) for r in hist if r.is_current}
+    latest = {r.key: (r.v, r.seq) for r in latest_per_key(df, ["key"], "seq").collect()}
+    assert current == latest
