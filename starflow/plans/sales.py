@@ -216,14 +216,14 @@ def product_pairs(items: DataFrame, min_orders: int = 2, max_basket: int = 64) -
     la = large.select(F.col("order_id").alias("g1"), "product_id")
     lb = large.select(F.col("order_id").alias("g2"), "product_id")
     shared = la.join(lb, "product_id").where(F.col("g1") < F.col("g2"))
-    large_only = pairs_within(shared, ["g1", "g2"]).select("product_a", "product_b").distinct()
-    candidates = small_counts.select("product_a", "product_b").unionByName(large_only).distinct()
+    large_only = pairs_within(shared, ["g1", "g2"]).select("product_a", "product_b")
+    candidates = small_counts.select("product_a", "product_b").unionByName(large_only)
     ga = large.select(F.col("order_id").alias("g"), F.col("product_id").alias("product_a"))
     gb = large.select(F.col("order_id").alias("g"), F.col("product_id").alias("product_b"))
     large_counts = (candidates.join(ga, "product_a").join(gb, ["g", "product_b"])
-                    .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_large")))
-    together = (candidates.join(small_counts, ["product_a", "product_b"], "left")
-                .join(large_counts, ["product_a", "product_b"], "left")
+                    .groupBy("product_a", "product_b")
+                    .agg(F.count_distinct("g").alias("n_large")))
+    together = (small_counts.join(large_counts, ["product_a", "product_b"], "full")
                 .select("product_a", "product_b",
                         (F.coalesce("n_small", F.lit(0)) + F.coalesce("n_large", F.lit(0)))
                         .alias("orders_together"))
