@@ -29,6 +29,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,11 +115,15 @@ class Refresh:
                           self.buckets)
 
     # -- stream starters ----------------------------------------------------
+    def _query_name(self, layer: str, table: str) -> str:
+        """Stream name, unique per lake so refreshes of two lakes can run side by side."""
+        return f"{layer}_{table}@{self.lake.root.rstrip('/').rsplit('/', 1)[-1]}"
+
     def _start_bronze(self, entity: str) -> list[StreamingQuery]:
         src = stream_landing(self.spark, self.landing[entity], entity, self.max_files_per_trigger)
         queries = [
             bronze_layer.bronze(src, entity).writeStream
-            .queryName(f"bronze_{entity}")
+            .queryName(self._query_name("bronze", entity))
             .format("parquet")
             .option("checkpointLocation", self.lake.checkpoint("bronze", entity))
             .trigger(availableNow=True)
@@ -127,16 +132,22 @@ class Refresh:
             lake = self.lake
 
             def write_quality(batch: DataFrame, batch_id: int) -> None:
-                tag = F.lit(batch_id).cast("long").alias(BATCH)
-                (bronze_layer.bronze_rejects(batch, entity).select("*", tag)
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(BATCH).parquet(lake.rejected(entity)))
-                (bronze_layer.bronze_metrics(batch, entity).select("*", tag)
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(BATCH).parquet(lake.metrics(entity)))
+                # Two outputs from one micro-batch: keep it for the second pass
+                # instead of reading the delivery's files again.
+                batch.persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    tag = F.lit(batch_id).cast("long").alias(BATCH)
+                    (bronze_layer.bronze_rejects(batch, entity).select("*", tag)
+                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                     .partitionBy(BATCH).parquet(lake.rejected(entity)))
+                    (bronze_layer.bronze_metrics(batch, entity).select("*", tag)
+                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                     .partitionBy(BATCH).parquet(lake.metrics(entity)))
+                finally:
+                    batch.unpersist()
 
             queries.append(
-                src.writeStream.queryName(f"quality_{entity}")
+                src.writeStream.queryName(self._query_name("quality", entity))
                 .foreachBatch(write_quality)
                 .option("checkpointLocation", self.lake.checkpoint("quality", entity))
                 .trigger(availableNow=True).start())
@@ -150,7 +161,7 @@ class Refresh:
         def merge(batch: DataFrame, batch_id: int) -> None:
             table.apply(silver_layer.clean(batch, entity), batch_id)
 
-        return (src.writeStream.queryName(f"silver_{entity}").foreachBatch(merge)
+        return (src.writeStream.queryName(self._query_name("silver", entity)).foreachBatch(merge)
                 .option("checkpointLocation", self.lake.checkpoint("silver", entity))
                 .trigger(availableNow=True).start())
 
@@ -168,7 +179,7 @@ class Refresh:
             rows = g.source(batch.drop(BATCH, BUCKET), current, None)
             table.apply(rows, batch_id)
 
-        return (src.writeStream.queryName(f"gold_{name}").foreachBatch(merge)
+        return (src.writeStream.queryName(self._query_name("gold", name)).foreachBatch(merge)
                 .option("checkpointLocation", self.lake.checkpoint("gold", name))
                 .trigger(availableNow=True).start())
 
