@@ -251,11 +251,19 @@ class Refresh:
         The quarantine and per-rule counts of each bronze table are registered as
         ``quality.rejected_<table>`` and ``quality.metrics_<table>``.
         """
+        silver_ddl = {f"silver.{bronze_layer.TABLE_NAMES[e]}": silver_layer.SILVER[e].ddl
+                      for e in self.entities}
         for layer, name, path in self.table_paths():
             if not path_exists(self.spark, path):
                 continue
             comment = gold_layer.spec(name.split(".", 1)[1]).comment if layer == "gold" else ""
-            register_table(self.spark, name, path, {"quality": layer}, comment)
+            if name in silver_ddl:
+                # Silver tables carry their declared schema in the catalog.
+                register_table(self.spark, name, path, {"quality": layer}, comment,
+                               columns=f"{silver_ddl[name]}, {BUCKET} INT",
+                               partitioned_by=(BUCKET,))
+            else:
+                register_table(self.spark, name, path, {"quality": layer}, comment)
         for e in self.entities:
             table = bronze_layer.TABLE_NAMES[e]
             for kind, path in (("rejected", self.lake.rejected(e)), ("metrics", self.lake.metrics(e))):
