@@ -123,6 +123,16 @@ def sales_by_customer_version(spark, landing_dir) -> DataFrame:
     return sales.sales_by_customer_version(w.gold("fact_sales"), w.gold("dim_customer_tracked"))
 
 
+def category_revenue_by_version(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    return sales.category_revenue_by_version(w.gold("fact_sales"), w.gold("dim_products"))
+
+
+def seller_shipping_sla(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    return sales.seller_shipping_sla(w.silver("order_items"), w.silver("orders"))
+
+
 def revenue_by_category(spark, landing_dir) -> DataFrame:
     w = _w(spark, landing_dir)
     return sales.revenue_by_category(w.silver("order_items"), w.silver("products"))

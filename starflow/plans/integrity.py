@@ -168,3 +168,20 @@ SELECT customer_id, customer_email,
                 '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}\\n?'), false) AS email_valid
 FROM landing_customers
 """
+
+_PROFILED = ("customers", "geolocation", "orders", "order_items", "order_reviews", "payments",
+             "products", "product_category", "sellers", "payment_feed")
+
+TABLE_PROFILE_SQL = """
+WITH cols AS (
+  SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS column_position,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                        WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                        ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns
+  WHERE table_name IN (""" + ", ".join(f"'landing_{t}'" for t in _PROFILED) + """)),
+counts AS (""" + "\nUNION ALL ".join(
+    f"SELECT 'landing_{t}' AS table_name, count(*) AS row_count FROM landing_{t}" for t in _PROFILED) + """)
+SELECT cols.table_name, column_name, column_position, data_type, row_count
+FROM cols JOIN counts USING (table_name)
+"""

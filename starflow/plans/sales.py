@@ -179,6 +179,44 @@ def sales_by_customer_version(fact: DataFrame, customer_history: DataFrame) -> D
         F.count(F.lit(1)).alias("item_count"), F.sum("total_price").alias("revenue"))
 
 
+def category_revenue_by_version(fact: DataFrame, product_history: DataFrame) -> DataFrame:
+    """Lines and revenue by product category as it was when each line was recorded.
+
+    Each fact line meets the version of its product whose ``[valid_from,
+    valid_to)`` contains the line's ``fact_ingest_at`` (an equi-join on the
+    product with the interval as join condition); a line with no such version
+    keeps NULL names, so totals equal the fact's.
+    """
+    hist = product_history.select(
+        F.col("product_id").alias("_pid"), "product_name", "product_name_english",
+        "valid_from", "valid_to")
+    f = fact.select("product_id", "fact_ingest_at", "total_price")
+    cond = ((f["product_id"] == hist["_pid"])
+            & (hist["valid_from"] <= f["fact_ingest_at"])
+            & (hist["valid_to"].isNull() | (f["fact_ingest_at"] < hist["valid_to"])))
+    return (f.join(hist, cond, "left")
+            .groupBy("product_name", "product_name_english")
+            .agg(F.count(F.lit(1)).alias("item_count"), F.sum("total_price").alias("revenue")))
+
+
+def seller_shipping_sla(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines whose order reached the carrier after the
+    line's shipping limit, and their share.
+
+    Lines whose order is missing, or lacks a carrier date, count as lines but
+    not as late hand-overs.
+    """
+    o = orders.select("order_id", month_start("order_purchase_timestamp").alias("month"),
+                      "order_delivered_carrier_date")
+    late = F.coalesce(F.col("order_delivered_carrier_date") > F.col("shipping_limit_date"),
+                      F.lit(False))
+    return (items.join(o, "order_id", "left")
+            .groupBy("seller_id", "month")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(late).alias("late_handovers"))
+            .withColumn("late_share", F.col("late_handovers") / F.col("lines")))
+
+
 def product_pairs(items: DataFrame, min_orders: int = 2, max_basket: int = 64) -> DataFrame:
     """Pairs of different products bought together in at least ``min_orders`` orders.
 
@@ -346,3 +384,25 @@ LEFT JOIN silver_customers c ON c.customer_id = o.customer_id
 LEFT JOIN pc ON pc.product_id = i.product_id
 GROUP BY 1, 2, 3
 """
+
+CATEGORY_REVENUE_BY_VERSION_SQL = with_silver("order_items", "products", "product_category") + """,
+pv AS (SELECT p.product_id, p.product_category_name AS product_name,
+              max(c.product_category_name_english) AS product_name_english
+       FROM silver_products p LEFT JOIN silver_product_category c USING (product_category_name)
+       GROUP BY p.product_id, p.product_category_name)
+SELECT pv.product_name, pv.product_name_english, count(*) AS item_count,
+       sum(i.price + i.freight_value) AS revenue
+FROM silver_order_items i LEFT JOIN pv USING (product_id)
+GROUP BY 1, 2
+"""
+
+SELLER_SHIPPING_SLA_SQL = with_silver("order_items", "orders") + """
+SELECT i.seller_id, CAST(date_trunc('month', timezone('UTC', o.order_purchase_timestamp)) AS DATE) AS month,
+       count(*) AS lines,
+       count(*) FILTER (WHERE coalesce(o.order_delivered_carrier_date > i.shipping_limit_date, false))
+         AS late_handovers,
+       count(*) FILTER (WHERE coalesce(o.order_delivered_carrier_date > i.shipping_limit_date, false))
+         / count(*) AS late_share
+FROM silver_order_items i LEFT JOIN silver_orders o USING (order_id)
+GROUP BY 1, 2
+"""

@@ -17,6 +17,7 @@ from tests.compare import diff_rows, duck, spark_rows
 CASES = {
     "quality_metrics": (jobs.quality_metrics, bronze.QUALITY_METRICS_SQL),
     "validate_emails": (jobs.validate_emails, integrity.VALIDATE_EMAILS_SQL),
+    "table_profile": (jobs.table_profile, integrity.TABLE_PROFILE_SQL),
     "orphan_references": (jobs.orphan_references, integrity.ORPHAN_REFERENCES_SQL),
     "repeated_key_report": (jobs.repeated_key_report, integrity.REPEATED_KEY_REPORT_SQL),
     "untranslated_categories": (jobs.untranslated_categories, integrity.UNTRANSLATED_CATEGORIES_SQL),
@@ -24,6 +25,9 @@ CASES = {
     "payment_reconciliation": (jobs.payment_reconciliation, payments.PAYMENT_RECONCILIATION_SQL),
     "star_sales": (jobs.star_sales, sales.STAR_SALES_SQL),
     "revenue_by_category": (jobs.revenue_by_category, sales.REVENUE_BY_CATEGORY_SQL),
+    "category_revenue_by_version": (jobs.category_revenue_by_version,
+                                    sales.CATEGORY_REVENUE_BY_VERSION_SQL),
+    "seller_shipping_sla": (jobs.seller_shipping_sla, sales.SELLER_SHIPPING_SLA_SQL),
     "monthly_sales": (jobs.monthly_sales, sales.MONTHLY_SALES_SQL),
     "monthly_growth": (jobs.monthly_growth, sales.MONTHLY_GROWTH_SQL),
     "sales_by_state": (jobs.sales_by_state, sales.SALES_BY_STATE_SQL),
