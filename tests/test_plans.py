@@ -22,7 +22,8 @@ BATCH_JOBS = [
     "zip_centroids", "geolocation_outliers", "seller_customer_distance",
     "city_spelling_variants", "approx_buyers_by_month", "approx_delivery_percentiles",
     "approx_heavy_sellers", "events_first_per_user", "events_latest_per_user",
-    "events_history_per_user", "validate_emails",
+    "events_history_per_user", "validate_emails", "category_revenue_by_version",
+    "seller_shipping_sla",
 ]
 
 # Running totals over the monthly aggregate (one row per calendar month): the
