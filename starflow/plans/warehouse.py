@@ -70,3 +70,20 @@ class BatchWarehouse:
             F.col(g.sequence).alias("valid_from"),
             F.lit(None).cast("timestamp").alias("valid_to"),
             F.lit(True).alias("is_current"))
+
+    def register_views(self) -> list[str]:
+        """Register every table as a temporary view (``bronze_orders``,
+        ``silver_orders``, ``gold_fact_sales``, ...) so the model can be queried
+        with SQL; returns the view names.  Views are lazy: nothing runs until a
+        query reads them."""
+        names = []
+        for entity in silver_layer.SILVER:
+            table = bronze_layer.TABLE_NAMES[entity]
+            self.bronze(entity).createOrReplaceTempView(f"bronze_{table}")
+            self.silver(entity).createOrReplaceTempView(f"silver_{table}")
+            names += [f"bronze_{table}", f"silver_{table}"]
+        for name in list(gold_layer.GOLD) + list(gold_layer.GOLD_VARIANTS):
+            self.gold(name).createOrReplaceTempView(f"gold_{name}")
+            names.append(f"gold_{name}")
+        return names
+

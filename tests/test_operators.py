@@ -248,3 +248,12 @@ def test_history_intervals_are_contiguous_and_current_rows_equal_latest(spark):
     current = {r.key: (r.v, r.seq) for r in hist if r.is_current}
     latest = {r.key: (r.v, r.seq) for r in latest_per_key(df, ["key"], "seq").collect()}
     assert current == latest
+
+
+def test_batch_model_as_sql_views(spark, sf0001):
+    from starflow.plans.warehouse import BatchWarehouse
+    w = BatchWarehouse(spark, sf0001)
+    names = w.register_views()
+    assert len(names) == 29
+    n = spark.sql("SELECT count(*) FROM gold_fact_sales f JOIN silver_orders o USING (order_id)").first()[0]
+    assert n == w.gold("fact_sales").join(w.silver("orders"), "order_id").count()
