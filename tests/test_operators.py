@@ -176,9 +176,10 @@ def test_typed_payment_feed(spark):
         ("o3", "1", "card", "2.5", "10"), ("o4", " +2 ", "", "1", "1e2"),
         ("o5", "one", "card", "1", "5"), ("o6", "1", None, "1", "5"),
         ("o7", "1", "card", "1", "12,50"), ("o8", "1", "card", "1", "NaN"),
-        ("o9", "99999999999", "card", "1", "5")], LANDING_DDL["payment_feed"])
+        ("o9", "99999999999", "card", "1", "5"), ("o10", "\t3\n", "card", "1", " 7.5\t")],
+        LANDING_DDL["payment_feed"])
     got = {r.order_id: (r.payment_sequential, r.payment_value) for r in typed_payments(feed).collect()}
-    assert got == {"o1": (1, 12.5), "o4": (2, 100.0)}
+    assert got == {"o1": (1, 12.5), "o4": (2, 100.0), "o10": (3, 7.5)}
 
 
 def test_keyed_operators_with_a_hot_key(spark):
@@ -257,3 +258,33 @@ def test_batch_model_as_sql_views(spark, sf0001):
     assert len(names) == 29
     n = spark.sql("SELECT count(*) FROM gold_fact_sales f JOIN silver_orders o USING (order_id)").first()[0]
     assert n == w.gold("fact_sales").join(w.silver("orders"), "order_id").count()
+
+
+def test_payment_feed_matches_a_plain_python_parser(spark, sf001):
+    import os
+    import re
+
+    import pyarrow.parquet as pq
+
+    from starflow import jobs
+    whole = re.compile(r"[+-]?[0-9]+")
+    decimal = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+    def as_int(t):
+        if t is None or not whole.fullmatch(t.strip()):
+            return None
+        v = int(t.strip())
+        return v if -2**31 <= v < 2**31 else None
+
+    def as_float(t):
+        return float(t.strip()) if t is not None and decimal.fullmatch(t.strip()) else None
+
+    feed = pq.read_table(os.path.join(sf001, "landing_payment_feed.parquet")).to_pylist()
+    expected = []
+    for r in feed:
+        seq, inst = as_int(r["payment_sequential"]), as_int(r["payment_installments"])
+        value = as_float(r["payment_value"])
+        if None not in (r["order_id"], seq, r["payment_type"], inst, value) and value > 0:
+            expected.append((r["order_id"], seq, r["payment_type"], inst, value))
+    got = [tuple(r)[:5] for r in jobs.payments_contract(spark, sf001).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
