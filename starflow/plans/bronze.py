@@ -75,3 +75,19 @@ QUALITY_METRICS_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE coalesce({sql}, false)) AS passed_rows, "
     f"count(*) FILTER (WHERE NOT coalesce({sql}, false)) AS failed_rows FROM landing_{e}"
     for e in ENTITIES for name, sql in BRONZE_RULES[e].items())
+
+
+def _rejected_rule_sql(entity: str) -> str:
+    from starflow.sources.landing import LANDING_DDL
+    rules = BRONZE_RULES[entity]
+    first = LANDING_DDL[entity].split()[0]
+    flags = ", ".join(f"CASE WHEN NOT coalesce({sql}, false) THEN '{name}' END"
+                      for name, sql in rules.items())
+    passes = " AND ".join(f"coalesce({sql}, false)" for sql in rules.values())
+    return (f"SELECT '{landing_table_name(entity)}' AS table_name, CAST({first} AS VARCHAR) AS row_key, "
+            f"list_filter([{flags}], lambda x: x IS NOT NULL) AS failed_rules "
+            f"FROM landing_{entity} WHERE NOT ({passes})")
+
+
+# The quarantine without its ``record`` column (whose JSON formatting is free).
+REJECTED_ROW_RULES_SQL = "\nUNION ALL\n".join(_rejected_rule_sql(e) for e in ENTITIES)

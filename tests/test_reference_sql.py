@@ -82,3 +82,16 @@ def test_silver_tables_match_reference_sql(spark, sf001, entity):
     cols, expected = duck(SILVER_REFERENCE_SQL[entity], sf001)
     assert df.columns == cols
     assert diff_rows(spark_rows(df), expected) == []
+
+
+def test_rejected_rows_match_reference_sql_and_records_parse(spark, sf001):
+    import json
+
+    df = jobs.rejected_rows(spark, sf001)
+    cols, expected = duck(bronze.REJECTED_ROW_RULES_SQL, sf001)
+    assert df.drop("record").columns == cols
+    assert diff_rows(spark_rows(df.drop("record")), expected) == []
+    for r in df.limit(200).collect():
+        record = json.loads(r.record)
+        first = next(iter(record.values()))
+        assert (None if first is None else str(first)) == r.row_key
