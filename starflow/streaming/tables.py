@@ -37,9 +37,17 @@ BATCH = "_batch"
 
 @dataclass(frozen=True)
 class MergeKind:
-    """How a keyed table folds rows: per micro-batch and over its whole log."""
+    """How a keyed table folds rows: per micro-batch and over its whole log.
+
+    ``bounded_per_key`` says the log holds at most one row per key and batch,
+    so the fold may run clustered by bucket (one task per bucket, no further
+    shuffle).  A history log can hold many versions of one key; its fold keeps
+    its own skew-safe shuffles and the result is clustered by bucket only for
+    the write.
+    """
     reduce_batch: Callable[[DataFrame, Sequence[str], str], DataFrame]
     fold_log: Callable[[DataFrame, Sequence[str], str], DataFrame]
+    bounded_per_key: bool = True
 
 
 def _latest_log(log: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
@@ -68,7 +76,7 @@ def _history_log(log: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
 LATEST = MergeKind(lambda df, k, s: latest_per_key(df, k, s), _latest_log)
 FIRST = MergeKind(lambda df, k, s: first_per_key(df, k, s), _first_log)
 FIRST_WITH_HISTORY = MergeKind(lambda df, k, s: first_per_key(df, k, s), _first_history_log)
-HISTORY_KIND = MergeKind(lambda df, k, s: versions(df, k, s), _history_log)
+HISTORY_KIND = MergeKind(lambda df, k, s: versions(df, k, s), _history_log, bounded_per_key=False)
 
 KINDS = {"latest": LATEST, "first": FIRST_WITH_HISTORY, "first_plain": FIRST,
          "history": HISTORY_KIND}
@@ -119,10 +127,14 @@ class KeyedTable:
             self.spark, f"{self.log_path}/{BATCH}={batch_id}", BUCKET)]
         if not touched:
             return
-        # Clustering by bucket serves the fold (the bucket is a function of the
-        # key, so grouping by (bucket, key) is grouping by key) and the write.
-        touched_log = log.where(F.col(BUCKET).isin(touched)).repartition(BUCKET)
-        folded = self.kind.fold_log(touched_log, [BUCKET, *self.keys], self.sequence)
+        touched_log = log.where(F.col(BUCKET).isin(touched))
+        if self.kind.bounded_per_key:
+            # Clustering by bucket serves the fold (the bucket is a function of
+            # the key, so grouping by (bucket, key) is grouping by key) and the write.
+            folded = self.kind.fold_log(touched_log.repartition(BUCKET), [BUCKET, *self.keys],
+                                        self.sequence)
+        else:
+            folded = self.kind.fold_log(touched_log, self.keys, self.sequence).repartition(BUCKET)
         cols = [c for c in folded.columns if c not in (BATCH, BUCKET)]
         (folded.select(*cols, BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
