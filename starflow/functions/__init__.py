@@ -1,0 +1 @@
+"""Column expressions: scalar functions, text normalisation and geography."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: named quality rules, keyed merges and lookup joins."""

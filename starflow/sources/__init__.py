@@ -1,0 +1 @@
+"""Landing-table schemas and readers, and catalog registration of stored tables."""
