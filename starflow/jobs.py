@@ -254,6 +254,13 @@ def seller_customer_distance(spark, landing_dir) -> DataFrame:
         places.zip_centroids(w.landing["geolocation"]))
 
 
+def person_current_city(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    land = w.landing
+    return places.person_current_city(w.silver("orders"), w.silver("customers"),
+                                      land["customers"], land["sellers"], land["geolocation"])
+
+
 def city_spelling_variants(spark, landing_dir) -> DataFrame:
     land = Landing(spark, landing_dir)
     return places.city_spelling_variants(land["customers"], land["sellers"], land["geolocation"])

@@ -23,14 +23,14 @@ BATCH_JOBS = [
     "city_spelling_variants", "approx_buyers_by_month", "approx_delivery_percentiles",
     "approx_heavy_sellers", "events_first_per_user", "events_latest_per_user",
     "events_history_per_user", "validate_emails", "category_revenue_by_version",
-    "seller_shipping_sla",
+    "seller_shipping_sla", "person_current_city",
 ]
 
 # Running totals over the monthly aggregate (one row per calendar month): the
 # only window without a partition, over a table whose size is the calendar span.
 SINGLE_PARTITION_ALLOWED = {"monthly_growth"}
 # Unicode normalisation has no Spark built-in; it runs as an Arrow-batched pandas UDF.
-ARROW_UDF_ALLOWED = {"review_comment_terms", "city_spelling_variants"}
+ARROW_UDF_ALLOWED = {"review_comment_terms", "city_spelling_variants", "person_current_city"}
 
 
 def _plan(df) -> str:

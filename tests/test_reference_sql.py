@@ -53,6 +53,7 @@ CASES = {
     "geolocation_outliers": (jobs.geolocation_outliers, places.GEOLOCATION_OUTLIERS_SQL),
     "seller_customer_distance": (jobs.seller_customer_distance, places.SELLER_CUSTOMER_DISTANCE_SQL),
     "city_spelling_variants": (jobs.city_spelling_variants, places.CITY_SPELLING_VARIANTS_SQL),
+    "person_current_city": (jobs.person_current_city, places.PERSON_CURRENT_CITY_SQL),
     "events_first_per_user": (jobs.events_first_per_user, jobs.EVENTS_FIRST_PER_USER_SQL),
     "events_latest_per_user": (jobs.events_latest_per_user, jobs.EVENTS_LATEST_PER_USER_SQL),
     "events_history_per_user": (jobs.events_history_per_user, jobs.EVENTS_HISTORY_PER_USER_SQL),
