@@ -142,3 +142,19 @@ def test_keyed_table_recovers_from_a_failure_between_its_two_writes(spark, monke
     crashed.apply(parts[2], 2)
     cols = clean.read().columns
     assert diff_rows(spark_rows(crashed.read().select(*cols)), spark_rows(clean.read())) == []
+
+
+def test_event_operators_over_out_of_order_deliveries(spark, sf001):
+    """The events table delivered in two interleaved parts, the later part first."""
+    from starflow import jobs
+    events = spark.read.parquet(f"{sf001}/events.parquet")
+    later, earlier = (events.where(F.col("event_id") % 2 == p) for p in (1, 0))
+    for kind, job in (("latest", jobs.events_latest_per_user),
+                      ("history", jobs.events_history_per_user)):
+        table = KeyedTable(spark, _scratch(spark, f"events-{kind}"), ["user_id"], "ts", kind, 8)
+        table.apply(later, 0)
+        table.apply(earlier, 1)
+        table.apply(earlier, 1)
+        expected = job(spark, sf001)
+        got = table.read().select(*expected.columns)
+        assert diff_rows(spark_rows(got), spark_rows(expected)) == []
