@@ -158,3 +158,18 @@ def test_event_operators_over_out_of_order_deliveries(spark, sf001):
         expected = job(spark, sf001)
         got = table.read().select(*expected.columns)
         assert diff_rows(spark_rows(got), spark_rows(expected)) == []
+
+
+def test_first_seen_events_keep_the_earliest_delivery(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/events.parquet")
+    part0 = events.where(F.col("event_id") % 2 == 1)
+    part1 = events.where(F.col("event_id") % 2 == 0)
+    table = KeyedTable(spark, _scratch(spark, "events-first"), ["user_id"], "ts", "first_plain", 8)
+    table.apply(part0, 0)
+    table.apply(part1, 1)
+    table.apply(part0, 0)
+    seen = first_per_key(part0, ["user_id"], "ts")
+    rest = first_per_key(part1.join(seen.select("user_id"), "user_id", "left_anti"), ["user_id"], "ts")
+    expected = seen.unionByName(rest)
+    got = table.read().select(*expected.columns)
+    assert diff_rows(spark_rows(got), spark_rows(expected)) == []
