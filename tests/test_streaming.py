@@ -173,3 +173,27 @@ def test_first_seen_events_keep_the_earliest_delivery(spark, sf001):
     expected = seen.unionByName(rest)
     got = table.read().select(*expected.columns)
     assert diff_rows(spark_rows(got), spark_rows(expected)) == []
+
+
+def test_hourly_orders_resume_from_state_after_a_restart(spark, sf0001):
+    from starflow import jobs
+    from starflow.streaming.live import hourly_orders, hourly_orders_result
+    from starflow.sources.landing import landing_schema
+    from pyspark.sql.types import StructType
+
+    bronze = jobs.bronze_orders(spark, sf0001)
+    root = _scratch(spark, "hourly")
+    schema = StructType(landing_schema("orders").fields).add("ingest_at", "timestamp")
+    for part in (0, 1):
+        # Each run is a new query on the same checkpoint, as after a restart.
+        bronze.where(F.pmod(F.xxhash64("order_id"), F.lit(2)) == part).write.mode("append") \
+            .parquet(f"{root}/bronze")
+        src = spark.readStream.schema(schema).parquet(f"{root}/bronze")
+        hourly_orders(spark, src, f"{root}/table", f"{root}/checkpoint", buckets=4).awaitTermination()
+    got = hourly_orders_result(spark, f"{root}/table")
+    ts = F.col("order_purchase_timestamp")
+    expected = (bronze.where(ts.isNotNull())
+                .groupBy(F.date_trunc("hour", ts).alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders")))
+    assert diff_rows(spark_rows(got.select("window_start", "rows", "orders")),
+                     spark_rows(expected)) == []
