@@ -197,3 +197,18 @@ def test_hourly_orders_resume_from_state_after_a_restart(spark, sf0001):
                 .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders")))
     assert diff_rows(spark_rows(got.select("window_start", "rows", "orders")),
                      spark_rows(expected)) == []
+
+
+def test_daily_revenue_retracts_corrected_lines(spark):
+    import datetime as dt
+
+    from starflow.streaming.live import daily_revenue_totals
+    totals = daily_revenue_totals(spark, _scratch(spark, "daily"), buckets=2)
+    schema = "order_id string, order_item_id long, ingest_at timestamp, day date, total_price double"
+    d1, d2 = dt.date(2022, 1, 1), dt.date(2022, 1, 2)
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    totals.apply(spark.createDataFrame([("o1", 1, t0, d1, 10.0), ("o1", 2, t0, d1, 5.0)], schema), 0)
+    totals.apply(spark.createDataFrame([("o1", 1, t1, d2, 20.0)], schema), 1)
+    totals.apply(spark.createDataFrame([("o1", 1, t1, d2, 20.0)], schema), 1)
+    got = {r.day: (r.item_count, r.revenue) for r in totals.read().collect()}
+    assert got == {d1: (1, 5.0), d2: (1, 20.0)}
