@@ -126,22 +126,21 @@ def _repeats(length: int):
         case = np.empty(len(order), np.int64)
         case[order] = np.cumsum(new) - 1
         pick = order[new]  # with the smallest id of its case
-        source = np.repeat(ids[pick][:, None], before + 1, axis=1)
         group = gram[pick]
-        several = np.zeros(len(pick), bool)
         same = group[1:] == group[:-1]
+        several = np.zeros(len(pick), bool)
         several[1:] |= same
         several[:-1] |= same
         some = np.flatnonzero(several)
-        if len(some):
-            p, g = pick[some], group[some]
-            ahead, ahead_common = sort_suffixes(text[p, before:], right[p], g)
-            back, back_common = sort_suffixes(np.ascontiguousarray(text[p, :before][:, ::-1]), left[p], g)
-            fresh = np.concatenate([[True], g[1:] != g[:-1]])
-            for a in range(before + 1):
-                fits = np.flatnonzero((left[p] >= a) & (right[p] >= length - a))
-                if not len(fits):
-                    continue
+        p, g = pick[some], group[some]
+        fresh = np.concatenate([[True], g[1:] != g[:-1]])[: len(g)]
+        ahead, ahead_common = sort_suffixes(text[p, before:], right[p], g)
+        back, back_common = sort_suffixes(np.ascontiguousarray(text[p, :before][:, ::-1]), left[p], g)
+        mask = np.zeros(len(text), np.int64)
+        for a in range(before + 1):  # the string that starts a bytes before the anchor
+            source = ids[pick]
+            fits = np.flatnonzero((left[p] >= a) & (right[p] >= length - a))
+            if len(fits):
                 kind = np.empty((2, len(p)), np.int64)
                 kind[0, ahead] = np.cumsum(fresh | (ahead_common < length - a))
                 kind[1, back] = np.cumsum(fresh | (back_common < a))
@@ -149,10 +148,9 @@ def _repeats(length: int):
                 by = np.argsort(both)
                 head = np.flatnonzero(np.concatenate([[True], both[by][1:] != both[by][:-1]]))
                 least = np.minimum.reduceat(ids[p[fits[by]]], head)
-                source[some[fits[by]], a] = np.repeat(least, np.diff(np.append(head, len(by))))
-        can = (np.arange(before + 1) <= left[:, None]) & (length - np.arange(before + 1) <= right[:, None])
-        hit = can & (source[case] < ids[:, None])
-        mask = (hit * (np.int64(1) << np.arange(before + 1))).sum(axis=1)
+                source[some[fits[by]]] = np.repeat(least, np.diff(np.append(head, len(by))))
+            hit = (left >= a) & (right >= length - a) & (source[case] < ids)
+            mask |= hit.astype(np.int64) << a
         at = np.ascontiguousarray(flat[:, -4:]).view(np.uint32).ravel()
         out = [[], [], [], []]
         for i, (a, z) in enumerate(zip(sizes, sizes[1:], strict=False)):
@@ -177,7 +175,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, whole_characters:
         raise ValueError(f"length must be {GRAM + 1} to 80")
     before = length - GRAM
     blocks = b.to_blocks(docs)
-    ranges = b.range_count(blocks)
+    ranges = 2 * b.range_count(blocks)  # surroundings take more room than keys
 
     def anchors(block: b.Block, _: dict) -> list:
         return b.ask_shared(block, anchor_positions(block, length)[1], None, ranges)
