@@ -1,8 +1,8 @@
 """Text blocks and a compact key exchange between them.
 
 Looking up every position of a corpus in every other document would shuffle one
-row per position.  Instead documents are gathered into blocks of a few
-megabytes, each block sends its distinct keys (64-bit hashes) packed by key
+row per position.  Instead documents are gathered into blocks of about a
+megabyte, each block sends its distinct keys (64-bit hashes) packed by key
 range, and one task per range answers every block that asked.  A key that a
 million documents share is sent once per block, so common passages stay cheap.
 
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from starflow.session import require_checkpoint_dir
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
-BLOCKS_PER_RANGE = 12
+BLOCKS_PER_RANGE = 24
 BLOCK_SCHEMA = "block long, ids binary, ends binary, text binary"
 KEY_SCHEMA = "range int, block long, keys binary, vals binary"
 WHITE = np.zeros(256, bool)
@@ -132,14 +132,14 @@ def powers(base: int, n: int) -> np.ndarray:
 def prefix_hash(values: np.ndarray) -> np.ndarray:
     """``h[i]`` hashes ``values[:i]`` as a polynomial modulo 2**64."""
     out = np.zeros(len(values) + 1, np.uint64)
-    n = 1 << max(22, len(values).bit_length())
+    n = 1 << max(21, len(values).bit_length())
     np.cumsum(values * powers(BASE, n)[: len(values)], out=out[1:])
     return out
 
 
 def span_hash(prefix: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
     """Well-mixed hashes of the spans ``start`` to ``end``; equal spans hash alike anywhere."""
-    n = 1 << max(22, (len(prefix) - 1).bit_length())
+    n = 1 << max(21, (len(prefix) - 1).bit_length())
     x = (prefix[end] - prefix[start]) * powers(pow(BASE, -1, 1 << 64), n + 1)[: len(prefix)][start]
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xD6E8FEB86659FD93)

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ SKETCH = 32
 #: have a chance of about one in ten million.
 NEEDED = 12
 MORE_OFFERS = 8
-SETS = "doc_id long, n_shingles long, node binary, sketch array<long>, shingles binary"
-LINKS = "a binary, b binary"
+SETS = "row long, doc_id long, n_shingles long, digest binary, sketch array<long>, shingles binary"
+LINKS = "a long, b long"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -38,6 +39,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """Each document's distinct shingles (hashed), their number, a digest and the sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -54,8 +56,9 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                     values = np.unique(b.span_hash(prefix, begin, np.minimum(begin + words, stop)) >> np.uint64(1))
                     first = stop
                     raw = values.tobytes()
-                    out.append((doc_id, len(values), hashlib.blake2b(raw, digest_size=16).digest(),
-                                values[:SKETCH].astype(np.int64), b.pack(values >> np.uint64(15)) if n else b""))
+                    row += 1
+                    out.append((row, doc_id, len(values), hashlib.blake2b(raw, digest_size=16).digest(),
+                                values[:SKETCH].astype(np.int64), b.pack(values >> np.uint64(23)) if n else b""))
                 yield b.record(SETS, list(zip(*out, strict=True)))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
@@ -114,8 +117,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if percent < 80:
         raise ValueError("the sketches are sized for similarities of 80 per cent or more")
     sets = b.stored(shingle_sets(docs, words), "shingle-sets")
-    nodes = sets.where("n_shingles > 0").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    # Equal sets are one node, named by one of their rows.
+    classes = b.stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")), "set-classes")
+    nodes = b.stored(sets.join(classes.select(F.col("node").alias("row")), "row", "left_semi").select(
+        F.col("row").alias("node"), F.col("n_shingles").alias("n"), "sketch"), "sketches")
     n = F.col("n")
     # Small sets are their own sketch, and so is their union with any similar set.
     needed = F.when(n * 100 <= SKETCH * percent, F.ceil(n * percent / 100)).otherwise(F.lit(NEEDED))
@@ -128,9 +133,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .where(F.size("values") >= needed)
         .select("node", "n", "typical", F.slice(
             "values", 1, (F.size("values") - needed + 1).cast("int")).alias("values")), "sketched")
-    whole = b.stored(sets.join(active.select("node"), "node", "left_semi").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
-        F.first("shingles").alias("shingles")), "compared-sets")
     lists = active.select("node", "n", "typical", F.explode("values.value").alias("value"))
     labels, links, offers = None, None, 1
     while True:
@@ -149,22 +151,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = lists.join(offered, "value").where(
             (F.col("component") != F.col("component_b"))
             & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)).select(F.col("node").alias("a"), "b").distinct()
-        one = whole.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"), F.col("shingles").alias("set_a"))
-        two = whole.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"), F.col("shingles").alias("set_b"))
         union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
         shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-        likely = (pairs.join(one.drop("set_a"), "a").join(two.drop("set_b"), "b")
-                  .where((shared >= NEEDED) | (100 * shared >= percent * F.size(union))).select("a", "b"))
-        found = b.stored(_confirmed(likely.join(one, "a").join(two, "b"), percent), "links")
+        sketches = [nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
+        likely = b.stored(pairs.join(sketches[0], "a").join(sketches[1], "b").where(
+            (shared >= NEEDED) | (100 * shared >= percent * F.size(union))).select("a", "b"), "likely")
+        asked = b.stored(likely.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "asked")
+        whole = b.stored(sets.select("row", "shingles").join(asked, "row"), "compared-sets")
+        found = b.stored(_confirmed(
+            likely.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b"), percent), "links")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = components(links)
         lists = lists.join(offered.select("value", F.col("b").alias("node")), ["value", "node"], "left_anti")
         offers *= MORE_OFFERS
-    sets = sets.select("doc_id", "n_shingles", "node")
+    sets = sets.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
     if labels is not None:
         sets = sets.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
-    least = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
-    return (sets.join(least, (sets.node == least.node) & (F.col("n_shingles") > 0), "left")
+    least = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
+    return (sets.join(least, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -67,10 +67,12 @@ def sort_suffixes(text: np.ndarray, size: np.ndarray, group: np.ndarray) -> tupl
     common extension by binary search over prefix hashes and then checks its last bytes, so a
     hash collision can't pass unseen into the order of unequal neighbours.
     """
+    if not len(text):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = np.zeros((len(text), text.shape[1] + 1), np.uint64)
     np.cumsum(b.LETTERS[text] * b.powers(b.BASE, 1 << 22)[: text.shape[1]], axis=1, out=hashes[:, 1:])
     order = np.arange(len(text))
-    heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else []
+    heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     for a, z in zip(heads, [*heads[1:], len(text)], strict=True):
         known = [x.tolist() for x in hashes[a:z]] if z - a > 1 else []
         raw, sizes = [x.tobytes() for x in text[a:z]] if known else [], size[a:z].tolist()
@@ -175,7 +177,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, whole_characters:
         raise ValueError(f"length must be {GRAM + 1} to 80")
     before = length - GRAM
     blocks = b.to_blocks(docs)
-    ranges = 2 * b.range_count(blocks)  # surroundings take more room than keys
+    ranges = 4 * b.range_count(blocks)  # surroundings take more room than keys
 
     def anchors(block: b.Block, _: dict) -> list:
         return b.ask_shared(block, anchor_positions(block, length)[1], None, ranges)
