@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from starflow.llm import blocks as b
 
-SKETCH = 32
+SKETCH = 64
 #: Values that two documents' sketches share at least, if 80 % of their union is common: fewer
 #: have a chance of about one in ten million.
-NEEDED = 12
+NEEDED = 34
 MORE_OFFERS = 8
 SETS = "row long, doc_id long, n_shingles long, digest binary, sketch array<long>, shingles binary"
 LINKS = "a long, b long"

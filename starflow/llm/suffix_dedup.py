@@ -106,10 +106,8 @@ def _repeats(length: int):
     """The task of one key range: for each anchor, which strings around it an earlier document has."""
     before = length - GRAM
 
-    def run(table: pa.Table) -> pa.Table:
-        rows = [b.unsqueeze(x.as_py(), before + length + 14) for x in table["vals"]]
-        sizes = np.cumsum([0, *map(len, rows)])
-        flat = np.concatenate(rows)
+    def marks(flat: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        """For rows that share no gram with any others: a bit per string start that repeats."""
         text, left, right = flat[:, : before + length], flat[:, before + length], flat[:, before + length + 1]
         ids = np.ascontiguousarray(flat[:, -12:-4]).view(np.int64).ravel()
         # Equal surroundings are one case; copies of a passage cost no more than their count.
@@ -118,10 +116,6 @@ def _repeats(length: int):
         for column in range(whole.shape[1]):
             mixed = (mixed + b.LETTERS[whole[:, column]]) * np.uint64(b.BASE)
             mixed ^= mixed >> np.uint64(29)
-        gram = np.zeros(len(text), np.uint64)
-        for column in range(before, before + GRAM):
-            gram = (gram + b.LETTERS[text[:, column]]) * np.uint64(b.BASE)
-            gram ^= gram >> np.uint64(29)
         order = np.lexsort((ids, mixed, gram))
         sorted_rows = whole[order]
         new = np.concatenate([[True], (sorted_rows[1:] != sorted_rows[:-1]).any(axis=1)])
@@ -153,6 +147,21 @@ def _repeats(length: int):
                 source[some[fits[by]]] = np.repeat(least, np.diff(np.append(head, len(by))))
             hit = (left >= a) & (right >= length - a) & (source[case] < ids)
             mask |= hit.astype(np.int64) << a
+        return mask
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = [b.unsqueeze(x.as_py(), before + length + 14) for x in table["vals"]]
+        sizes = np.cumsum([0, *map(len, rows)])
+        flat = np.concatenate(rows)
+        gram = np.zeros(len(flat), np.uint64)
+        for column in range(before, before + GRAM):
+            gram = (gram + b.LETTERS[flat[:, column]]) * np.uint64(b.BASE)
+            gram ^= gram >> np.uint64(29)
+        mask, part = np.zeros(len(flat), np.int64), gram >> np.uint64(61)
+        for number in range(8):  # a few grams at a time, to bound memory
+            some = np.flatnonzero(part == number)
+            if len(some):
+                mask[some] = marks(flat[some], gram[some])
         at = np.ascontiguousarray(flat[:, -4:]).view(np.uint32).ravel()
         out = [[], [], [], []]
         for i, (a, z) in enumerate(zip(sizes, sizes[1:], strict=False)):
