@@ -16,7 +16,7 @@ from starflow.plans import approx, buyers, delivery, integrity, models, payments
 from starflow.plans import bronze as bronze_layer
 from starflow.plans.warehouse import BatchWarehouse
 from starflow.streaming import refresh
-from starflow.sources.landing import ENTITIES, Landing, landing_table_name
+from starflow.sources.landing import ENTITIES, Landing, landing_path, landing_table_name
 
 
 def _w(spark: SparkSession, landing_dir: str) -> BatchWarehouse:
@@ -79,9 +79,10 @@ def validate_emails(spark, landing_dir) -> DataFrame:
 
 
 def table_profile(spark, landing_dir) -> DataFrame:
-    land = Landing(spark, landing_dir)
+    # The tables' own schemas, so that columns nobody declared are reported too.
     names = list(ENTITIES) + ["payment_feed"]
-    return integrity.profile_tables({landing_table_name(e): land[e] for e in names})
+    return integrity.profile_tables(
+        {landing_table_name(e): spark.read.parquet(landing_path(landing_dir, e)) for e in names})
 
 
 def payments_contract(spark, landing_dir) -> DataFrame:

@@ -88,8 +88,8 @@ def duplicate_profile(df: DataFrame, keys: tuple[str, ...], table_name: str) ->
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"),
         F.max(keyed.cast("int")).alias("_keyed"))
     return per_key.agg(
-        F.sum("_rows").cast("bigint").alias("rows"),
-        (F.sum("_rows") - F.sum("_variants")).cast("bigint").alias("exact_repeats"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_rows") - F.sum("_variants"), F.lit(0)).cast("bigint").alias("exact_repeats"),
         F.coalesce(F.sum(F.when(F.col("_keyed") == 1, F.col("_rows"))), F.lit(0))
         .cast("bigint").alias("keyed_rows"),
         F.count_if(F.col("_keyed") == 1).alias("distinct_keys"),

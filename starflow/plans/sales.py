@@ -217,54 +217,22 @@ def seller_shipping_sla(items: DataFrame, orders: DataFrame) -> DataFrame:
             .withColumn("late_share", F.col("late_handovers") / F.col("lines")))
 
 
-def product_pairs(items: DataFrame, min_orders: int = 2, max_basket: int = 64) -> DataFrame:
+def product_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of different products bought together in at least ``min_orders`` orders.
 
-    Exact, without expanding a large basket into all of its pairs:
-
-    1. Apriori pruning: a product in fewer than ``min_orders`` orders cannot be
-       in such a pair, so baskets keep only the other products.
-    2. Baskets of at most ``max_basket`` kept products are expanded into pairs
-       (at most ``max_basket**2 / 2`` per order) and counted with partial
-       aggregation.
-    3. A larger basket is never expanded.  A qualifying pair that occurs in it
-       either also occurs in a small basket (so it is a candidate from step 2)
-       or occurs in at least two large baskets (so it lies in the shared part
-       of two large baskets, which is enumerated per pair of large baskets).
-       Candidates then count their large baskets through a membership join.
+    A product in fewer orders than that can't be in such a pair, so baskets keep
+    only the other products.  One self-join on the order gives every basket's
+    pairs, which are counted with partial aggregation before the shuffle.
     """
     baskets = (items.where(F.col("product_id").isNotNull())
                .select("order_id", "product_id").distinct())
     product_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = product_orders.where(F.col("n") >= min_orders).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
-    kept = kept.join(sizes, "order_id")
-    small = kept.where(F.col("size") <= max_basket).select("order_id", "product_id")
-    large = kept.where(F.col("size") > max_basket).select("order_id", "product_id")
-
-    def pairs_within(members: DataFrame, group: list[str]) -> DataFrame:
-        a = members.select(*group, F.col("product_id").alias("product_a"))
-        b = members.select(*group, F.col("product_id").alias("product_b"))
-        return a.join(b, group).where(F.col("product_a") < F.col("product_b"))
-
-    small_counts = (pairs_within(small, ["order_id"])
-                    .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_small")))
-    # Products shared by two large baskets, and the pairs within each shared part.
-    la = large.select(F.col("order_id").alias("g1"), "product_id")
-    lb = large.select(F.col("order_id").alias("g2"), "product_id")
-    shared = la.join(lb, "product_id").where(F.col("g1") < F.col("g2"))
-    large_only = pairs_within(shared, ["g1", "g2"]).select("product_a", "product_b")
-    candidates = small_counts.select("product_a", "product_b").unionByName(large_only)
-    ga = large.select(F.col("order_id").alias("g"), F.col("product_id").alias("product_a"))
-    gb = large.select(F.col("order_id").alias("g"), F.col("product_id").alias("product_b"))
-    large_counts = (candidates.join(ga, "product_a").join(gb, ["g", "product_b"])
-                    .groupBy("product_a", "product_b")
-                    .agg(F.count_distinct("g").alias("n_large")))
-    together = (small_counts.join(large_counts, ["product_a", "product_b"], "full")
-                .select("product_a", "product_b",
-                        (F.coalesce("n_small", F.lit(0)) + F.coalesce("n_large", F.lit(0)))
-                        .alias("orders_together"))
+    a = kept.select("order_id", F.col("product_id").alias("product_a"))
+    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    together = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+                .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
                 .where(F.col("orders_together") >= min_orders))
     na = product_orders.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a"))
     nb = product_orders.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b"))

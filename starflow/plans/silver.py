@@ -62,8 +62,9 @@ def _customers(df: DataFrame, clock=None) -> DataFrame:
 
 
 def _geolocation(df: DataFrame, clock=None) -> DataFrame:
-    # The zip map is restamped with the silver run's own processing time.
-    return (filter_not_null(df, "geolocation_zip_code_prefix")
+    # The zip map is restamped with the silver run's own processing time, so a later
+    # delivery must win over an earlier one before both get the same stamp.
+    return (latest_per_key(df, ["geolocation_zip_code_prefix"], SEQUENCE)
             .withColumn("ingest_at", clock if clock is not None else F.current_timestamp()))
 
 

@@ -176,7 +176,11 @@ class Refresh:
 
         def merge(batch: DataFrame, batch_id: int) -> None:
             current = {e: t.read() for e, t in lookups.items()}
-            rows = g.source(batch.drop(BATCH, BUCKET), current, None)
+            changes = batch.drop(BATCH, BUCKET)
+            if g.merge == "latest":
+                # The source stamps all rows alike, so only each key's latest version may enter.
+                changes = latest_per_key(changes, driver.keys, driver.sequence)
+            rows = g.source(changes, current, None)
             table.apply(rows, batch_id)
 
         return (src.writeStream.queryName(self._query_name("gold", name)).foreachBatch(merge)

@@ -229,7 +229,7 @@ def test_product_pairs_with_large_baskets(spark):
     lines += [("o1", None), ("o2", "p01"), ("o2", "p01")]
     df = spark.createDataFrame(lines, "order_id string, product_id string")
     got = sorted((r.product_a, r.product_b, r.orders_together, r.orders_a, r.orders_b)
-                 for r in product_pairs(df, min_orders=2, max_basket=8).collect())
+                 for r in product_pairs(df, min_orders=2).collect())
     assert got == _brute_pairs(lines, 2)
 
 
@@ -288,3 +288,25 @@ def test_payment_feed_matches_a_plain_python_parser(spark, sf001):
             expected.append((r["order_id"], seq, r["payment_type"], inst, value))
     got = [tuple(r)[:5] for r in jobs.payments_contract(spark, sf001).collect()]
     assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+def test_pairs_of_many_large_baskets_are_counted_once_each(spark):
+    from starflow.plans.sales import product_pairs
+
+    lines = [(f"o{o}", f"p{p:02d}") for o in range(120) for p in range(80)]
+    got = product_pairs(spark.createDataFrame(lines, "order_id string, product_id string")).collect()
+    assert len(got) == 80 * 79 // 2 and {r.orders_together for r in got} == {120}
+
+
+def test_reports_cover_undeclared_columns_and_empty_tables(spark, sf0001, tmp_path):
+    from starflow import jobs
+    from starflow.plans.integrity import duplicate_profile
+    from starflow.sources.landing import ENTITIES, landing_path
+
+    for e in [*ENTITIES, "payment_feed"]:
+        rows = spark.read.parquet(landing_path(sf0001, e)).limit(2)
+        (rows.withColumn("added", F.lit(1)) if e == "sellers" else rows).write.parquet(landing_path(str(tmp_path), e))
+    added = jobs.table_profile(spark, str(tmp_path)).where("column_name = 'added'").collect()
+    assert [(r.table_name, r.data_type) for r in added] == [("landing_sellers", "int")]
+    none = spark.createDataFrame([], "k string, v int")
+    assert tuple(duplicate_profile(none, ["k"], "t").first()) == ("t", 0, 0, 0, 0, 0)

@@ -6,6 +6,7 @@ import os
 import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from starflow.operators.keyed import first_per_key, history, latest_per_key
@@ -212,3 +213,33 @@ def test_daily_revenue_retracts_corrected_lines(spark):
     totals.apply(spark.createDataFrame([("o1", 1, t1, d2, 20.0)], schema), 1)
     got = {r.day: (r.item_count, r.revenue) for r in totals.read().collect()}
     assert got == {d1: (1, 5.0), d2: (1, 20.0)}
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_corrections_that_arrive_before_the_next_layer_runs_win(spark, sf0001, max_files):
+    """A corrected price and zip point with smaller values, delivered before silver or gold ran."""
+    lake = Lake(_scratch(spark, "lake"))
+    landing = f"{lake.root}/landing"
+    entities = ("order_items", "orders", "payments", "products", "geolocation")
+    items = read_landing(spark, sf0001, "order_items").where("price > 20 and order_id is not null").limit(1)
+    point = read_landing(spark, sf0001, "geolocation").where(
+        "geolocation_zip_code_prefix is not null and geolocation_lat < 0").limit(1)
+    line, place = items.first(), point.first()
+
+    def deliver(price, lat):
+        for e in entities:
+            rows = {"order_items": lambda: spark.createDataFrame([{**line.asDict(), "price": price}], items.schema),
+                    "geolocation": lambda: spark.createDataFrame([{**place.asDict(), "geolocation_lat": lat}], point.schema),
+                    }.get(e, lambda e=e: read_landing(spark, sf0001, e).limit(0))()
+            rows.coalesce(1).write.mode("append").parquet(f"{landing}/landing_{e}.parquet")
+
+    refresh = Refresh(spark, {e: landing_glob(landing, e) for e in entities}, lake, buckets=2, quality=False,
+                      gold_tables=("fact_sales",), entities=entities, max_files_per_trigger=max_files)
+    deliver(90.0, -1.0)
+    refresh.run(("bronze", "silver"))
+    deliver(10.0, -2.0)
+    refresh.run(("bronze",))
+    deliver(5.0, -3.0)
+    refresh.run()
+    assert [r.price for r in refresh.gold_table("fact_sales").read().collect()] == [5.0]
+    assert [r.geolocation_lat for r in refresh.silver_table("geolocation").read().collect()] == [-3.0]
