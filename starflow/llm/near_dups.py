@@ -26,7 +26,7 @@ from starflow.llm import blocks as b
 
 SKETCH = 64
 #: Values that two documents' sketches share at least, if 80 % of their union is common: fewer
-#: have a chance of about one in ten million.
+#: have a chance of about one in three million.
 NEEDED = 34
 MORE_OFFERS = 8
 SETS = "row long, doc_id long, n_shingles long, digest binary, sketch array<long>, shingles binary"
