@@ -37,17 +37,18 @@ BATCH = "_batch"
 
 @dataclass(frozen=True)
 class MergeKind:
-    """How a keyed table folds rows: per micro-batch and over its whole log.
-
-    ``bounded_per_key`` says the log holds at most one row per key and batch,
-    so the fold may run clustered by bucket (one task per bucket, no further
-    shuffle).  A history log can hold many versions of one key; its fold keeps
-    its own skew-safe shuffles and the result is clustered by bucket only for
-    the write.
-    """
+    """How a keyed table folds rows: per micro-batch and over its whole log."""
     reduce_batch: Callable[[DataFrame, Sequence[str], str], DataFrame]
     fold_log: Callable[[DataFrame, Sequence[str], str], DataFrame]
-    bounded_per_key: bool = True
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rows gathered by bucket for a write.
+
+    A small bucket becomes one file; adaptive execution splits a large one over
+    as many tasks as its size needs.
+    """
+    return rows.hint("rebalance", BUCKET)
 
 
 def _latest_log(log: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
@@ -76,7 +77,7 @@ def _history_log(log: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
 LATEST = MergeKind(lambda df, k, s: latest_per_key(df, k, s), _latest_log)
 FIRST = MergeKind(lambda df, k, s: first_per_key(df, k, s), _first_log)
 FIRST_WITH_HISTORY = MergeKind(lambda df, k, s: first_per_key(df, k, s), _first_history_log)
-HISTORY_KIND = MergeKind(lambda df, k, s: versions(df, k, s), _history_log, bounded_per_key=False)
+HISTORY_KIND = MergeKind(lambda df, k, s: versions(df, k, s), _history_log)
 
 KINDS = {"latest": LATEST, "first": FIRST_WITH_HISTORY, "first_plain": FIRST,
          "history": HISTORY_KIND}
@@ -109,10 +110,8 @@ class KeyedTable:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; safe to call again with the same batch."""
         reduced = self.kind.reduce_batch(batch, self.keys, self.sequence)
-        # One task per bucket writes it, so each batch adds one file per bucket.
-        rows = (reduced.withColumn(BUCKET, self._bucket())
-                .withColumn(BATCH, F.lit(batch_id).cast("long"))
-                .repartition(BUCKET))
+        rows = _gathered(reduced.withColumn(BUCKET, self._bucket())
+                         .withColumn(BATCH, F.lit(batch_id).cast("long")))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH, BUCKET).parquet(self.log_path))
         self._rebuild(batch_id, rows.schema)
@@ -128,13 +127,8 @@ class KeyedTable:
         if not touched:
             return
         touched_log = log.where(F.col(BUCKET).isin(touched))
-        if self.kind.bounded_per_key:
-            # Clustering by bucket serves the fold (the bucket is a function of
-            # the key, so grouping by (bucket, key) is grouping by key) and the write.
-            folded = self.kind.fold_log(touched_log.repartition(BUCKET), [BUCKET, *self.keys],
-                                        self.sequence)
-        else:
-            folded = self.kind.fold_log(touched_log, self.keys, self.sequence).repartition(BUCKET)
+        folded = _gathered(self.kind.fold_log(touched_log, self.keys, self.sequence)
+                           .withColumn(BUCKET, self._bucket()))
         cols = [c for c in folded.columns if c not in (BATCH, BUCKET)]
         (folded.select(*cols, BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")

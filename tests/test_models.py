@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from starflow import jobs
+from starflow.plans.models import customer_segments
 from starflow.plans.warehouse import BatchWarehouse
 
 
@@ -25,6 +26,15 @@ def test_review_score_model_beats_chance(spark, sf001):
 def test_late_delivery_model_beats_chance(spark, sf001):
     scored = jobs.late_delivery_model(spark, sf001)
     assert _auc(scored, "probability_late", "actual_late") > 0.6
+    orders = BatchWarehouse(spark, sf001).silver("orders").where(
+        "order_estimated_delivery_date is not null and order_purchase_timestamp is not null")
+    assert scored.count() == orders.count()
+    assert scored.where("actual_late is null").count() == orders.where(
+        "order_delivered_customer_date is null").count()
+    times = scored.join(orders, "order_id").groupBy("held_out").agg(
+        F.min("order_purchase_timestamp").alias("first"), F.max("order_purchase_timestamp").alias("last"))
+    split = {r.held_out: r for r in times.collect()}
+    assert split[False].last < split[True].first
 
 
 def test_customer_segments_cover_every_buyer(spark, sf0001):
@@ -32,3 +42,18 @@ def test_customer_segments_cover_every_buyer(spark, sf0001):
     rfm = jobs.customer_rfm(spark, sf0001)
     assert seg.count() == rfm.count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_customer_segments_keep_buyers_whose_amount_is_no_number(spark):
+    orders = spark.createDataFrame(
+        [(f"o{i}", f"c{i}", f"2020-01-{i + 1:02d} 00:00:00") for i in range(8)],
+        "order_id string, customer_id string, t string").select(
+        "order_id", "customer_id", F.to_timestamp("t").alias("order_purchase_timestamp"))
+    customers = spark.createDataFrame(
+        [(f"c{i}", f"p{i}") for i in range(8)], "customer_id string, customer_unique_id string")
+    items = spark.createDataFrame(
+        [(f"o{i}", float("nan") if i == 3 else 10.0 * i) for i in range(7)],
+        "order_id string, total_price double")
+    segments = customer_segments(orders, customers, items, k=2).collect()
+    assert {r.customer_unique_id for r in segments} == {f"p{i}" for i in range(8)}
+    assert all(r.segment in (0, 1) for r in segments)

@@ -68,6 +68,23 @@ def test_keyed_table_first_seen_keeps_earliest_delivery(spark):
     assert diff_rows(spark_rows(table.read().select(*expected.columns)), spark_rows(expected)) == []
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    df = spark.range(400_000, numPartitions=8).select(
+        "id", F.lit(1).alias("ts"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    for kind in ("latest", "history"):
+        table = KeyedTable(spark, _scratch(spark, "large"), ["id"], "ts", kind, buckets=1)
+        before = spark.conf.get(size)
+        spark.conf.set(size, "2m")
+        try:
+            table.apply(df, 0)
+        finally:
+            spark.conf.set(size, before)
+        for path in (table.log_path, table.data_path):
+            assert len(spark.read.parquet(path).inputFiles()) > 2
+        assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (400_000, 400_000)
+
+
 def test_retracting_totals_follow_changes(spark):
     totals = RetractingTotals(spark, _scratch(spark, "board"), ["order_id"], "seq", ["status"],
                               {"orders": F.lit(1).cast("bigint")}, buckets=2)
