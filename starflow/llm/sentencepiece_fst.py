@@ -96,10 +96,8 @@ class Transducer:
                     if arc is None:
                         continue
                     break
-                if merging and not (joins(before, piece) if before else self.whole(piece)):
-                    continue
                 total = cost[start] + (1.0 if merging else -arc[1] if arc else self.worst)
-                if total < cost[end]:
+                if total < cost[end] and (not merging or (joins(before, piece) if before else self.whole(piece))):
                     cost[end], last[end] = total, piece
         ids, at = [], len(text)
         while at:
