@@ -5,10 +5,15 @@ Two similar sets share many of them, so they share one of each document's rarest
 values: inverted lists of these give candidate pairs.  The sketch of the two
 sets' union estimates their similarity, and the whole sets confirm it.
 
-A list never yields all its pairs.  In rounds, its most typical members are
-offered to the members they aren't connected with; what is connected needs no
-further comparison, and a member once offered leaves the list.  A list ends when
-all of it is connected or was offered, so no link between two components is lost.
+A list never yields all its pairs.  Its most typical member, then some more, then
+all that remain are offered to the members they aren't connected with.  What is
+connected needs no further comparison, and a member once offered leaves the list,
+so no link between two components is lost.
+
+After the first round, mostly texts just short of similar are left.  Members and
+offers then meet in blocks, where each set's parity bits (is the number of its
+shingles in this bucket odd?) bound the difference of two sets from below: only
+pairs within the bound become rows.
 """
 
 from __future__ import annotations
@@ -28,15 +33,20 @@ SKETCH = 64
 #: Values that two documents' sketches share at least, if 80 % of their union is common: fewer
 #: have a chance of about one in three million.
 NEEDED = 34
-MORE_OFFERS = 8
-SETS = "row long, doc_id long, n_shingles long, digest binary, sketch array<long>, shingles binary"
+#: Members of a list offered in each round; the last round offers all that are left.
+OFFERS = (1, 32, None)
+PARITY_BITS = 512
+#: Members of a list that one row holds, on average.
+LIST_BLOCK = 256
+SETS = ("row long, doc_id long, n_shingles long, digest binary, sketch array<long>, parity binary, "
+        "shingles binary")
 LINKS = "a long, b long"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Each document's distinct shingles (hashed), their number, a digest and the sketch."""
+    """Each document's distinct shingles (hashed), their number, a digest, the sketch and parity bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 32
@@ -58,13 +68,46 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                     raw = values.tobytes()
                     row += 1
                     out.append((row, doc_id, len(values), hashlib.blake2b(raw, digest_size=16).digest(),
-                                values[:SKETCH].astype(np.int64), b.pack(values >> np.uint64(23)) if n else b""))
+                                values[:SKETCH].astype(np.int64), parity(values), b.pack(values >> np.uint64(23)) if n else b""))
                 yield b.record(SETS, list(zip(*out, strict=True)))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("binary").alias("text")).mapInArrow(run, SETS)
 
 
+def parity(values: np.ndarray) -> bytes:
+    """For each bucket of hashes, whether an odd number of the values falls into it."""
+    counts = np.bincount((values % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(counts & 1).tobytes()
+
+
+def _within_reach(blocks: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a member and an offer, not connected yet, that their parity bits allow to be similar.
+
+    Two sets differ in at least as many shingles as parity bits; with ``percent`` of their union in
+    common they differ in at most (100 - percent) / (100 + percent) of their joint size.
+    """
+
+    def columns(rows: pa.Array) -> list[np.ndarray]:
+        numbers = [rows.field(c).to_numpy(zero_copy_only=False) for c in ("node", "n", "component")]
+        return [*numbers, np.frombuffer(b"".join(rows.field("parity").to_pylist()), np.uint64).reshape(len(rows), -1)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members, offers in zip(batch["members"], batch["offers"], strict=True):
+                (x, n_x, in_x, bits_x), (y, n_y, in_y, bits_y) = columns(members.values), columns(offers.values)
+                apart = np.zeros((len(x), len(y)), np.int64)
+                for i in range(bits_x.shape[1]):
+                    apart += np.bitwise_count(bits_x[:, i, None] ^ bits_y[:, i])
+                one, two = np.nonzero(
+                    (apart * (100 + percent) <= (n_x[:, None] + n_y) * (100 - percent))
+                    & (np.minimum(n_x[:, None], n_y) * 100 >= np.maximum(n_x[:, None], n_y) * percent)
+                    & (in_x[:, None] != in_y))
+                yield b.record(LINKS, [x[one], y[two]])
+
+    return blocks.select("members", "offers").mapInArrow(run, LINKS)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and the smallest node it is connected with, for the nodes of ``edges`` (``a``, ``b``).
 
@@ -120,7 +163,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Equal sets are one node, named by one of their rows.
     classes = b.stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")), "set-classes")
     nodes = b.stored(sets.join(classes.select(F.col("node").alias("row")), "row", "left_semi").select(
-        F.col("row").alias("node"), F.col("n_shingles").alias("n"), "sketch"), "sketches")
+        F.col("row").alias("node"), F.col("n_shingles").alias("n"), "sketch", "parity"), "sketches")
     n = F.col("n")
     # Small sets are their own sketch, and so is their union with any similar set.
     needed = F.when(n * 100 <= SKETCH * percent, F.ceil(n * percent / 100)).otherwise(F.lit(NEEDED))
@@ -134,23 +177,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("node", "n", "typical", F.slice(
             "values", 1, (F.size("values") - needed + 1).cast("int")).alias("values")), "sketched")
     lists = active.select("node", "n", "typical", F.explode("values.value").alias("value"))
-    labels, links, offers = None, None, 1
-    while True:
+    labels, links = None, None
+    for offers in OFFERS:
         if labels is not None:
             lists = lists.drop("component").join(labels, "node", "left")
         lists = lists.withColumn("component", F.coalesce("component", "node") if labels is not None else F.col("node"))
         open_lists = lists.groupBy("value").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value")
-        lists = b.stored(lists.join(open_lists, "value", "left_semi"), "lists")
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.ceil(F.count("*") / LIST_BLOCK).alias("blocks")).where("low < high").select("value", "blocks")
+        lists = b.stored(lists.drop("blocks").join(open_lists, "value"), "lists")
         if lists.isEmpty():
             break
-        offered = lists.groupBy("value", F.pmod(F.xxhash64("node", F.lit(offers)), F.lit(offers)).alias("slot")).agg(
-            F.max(F.struct("typical", "node", "n", "component")).alias("offer")).select(
-            "value", F.col("offer.node").alias("b"), F.col("offer.n").alias("n_b"),
-            F.col("offer.component").alias("component_b"))
-        pairs = lists.join(offered, "value").where(
-            (F.col("component") != F.col("component_b"))
-            & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)).select(F.col("node").alias("a"), "b").distinct()
+        offered = lists if offers is None else lists.groupBy(
+            "value", F.pmod(F.xxhash64("node"), F.lit(offers)).alias("slot")).agg(
+            F.max(F.struct("typical", "node", "n", "component", "blocks")).alias("offer")).select("value", "offer.*")
+        if offers == 1:
+            hubs = offered.select("value", F.col("node").alias("b"), F.col("n").alias("n_b"),
+                                  F.col("component").alias("component_b"))
+            pairs = lists.join(hubs, "value").where(
+                (F.col("component") != F.col("component_b"))
+                & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)).select(F.col("node").alias("a"), "b")
+        else:
+            members, offer_blocks = (
+                rows.join(nodes.select("node", "parity"), "node")
+                .groupBy("value", F.pmod(F.xxhash64("node"), "blocks").alias("part"))
+                .agg(F.collect_list(F.struct("node", "n", "component", "parity")).alias(name)).drop("part")
+                for rows, name in ((lists, "members"), (offered, "offers")))
+            pairs = _within_reach(members.join(offer_blocks, "value"), percent)
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
         shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
         sketches = [nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
@@ -163,8 +217,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = components(links)
-        lists = lists.join(offered.select("value", F.col("b").alias("node")), ["value", "node"], "left_anti")
-        offers *= MORE_OFFERS
+        lists = lists.join(offered.select("value", "node"), ["value", "node"], "left_anti")
     sets = sets.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
     if labels is not None:
         sets = sets.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
