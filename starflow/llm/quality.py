@@ -4,7 +4,8 @@ The scatter of clean documents is estimated by minimum covariance determinant:
 starting from medians, each step keeps the three quarters of a group's documents
 that lie nearest and estimates centre and covariance from them again, which
 never raises the determinant.  Documents far off by Mahalanobis distance are
-rejected.  Everything is DataFrame expressions; a group is only ever aggregated.
+rejected.  Groups too small for an estimate are judged by that of their language,
+or of all documents.  Everything is DataFrame expressions; a group is only ever aggregated.
 """
 
 from __future__ import annotations
@@ -102,27 +103,43 @@ def _scatter(rows: DataFrame, names: list[str]) -> DataFrame:
           for a, b in pairs])
 
 
+def _strata(rows: DataFrame) -> DataFrame:
+    """The ``stratum`` that judges each ``own`` one: the first of itself, its ``wider`` one and all
+    documents with :data:`MIN_GROUP` sound documents, or null."""
+    own = rows.groupBy("own", "wider", "widest").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    wider = own.groupBy("wider").agg(F.sum("n").alias("n_wider"))
+    widest = own.groupBy("widest").agg(F.sum("n").alias("n_widest"))
+    return stored(own.join(wider, "wider").join(widest, "widest").select("own", F.when(
+        F.col("n") >= MIN_GROUP, F.col("own")).when(F.col("n_wider") >= MIN_GROUP, F.col("wider")).when(
+        F.col("n_widest") >= MIN_GROUP, F.col("widest")).alias("stratum")), "strata")
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ``lang``, ``source``) with its statistics, ``base_failed``,
     ``distance`` and ``kept``.
 
     ``base_failed`` marks texts under :data:`MIN_WORDS` words and those of which more than half the
     words repeat.  The others are judged within their language and source (null is a group of its
-    own); groups of fewer than :data:`MIN_GROUP` give no estimate and keep theirs.  Rows with equal
-    ids are judged one by one.
+    own); where fewer than :data:`MIN_GROUP` of them are there, by all of their language, then by all
+    documents.  Only if those are fewer too, nothing can be compared and they are kept.  Rows with
+    equal ids are judged one by one.
     """
     names = list(FLOORS)
     rows = text_statistics(docs.select("doc_id", "text", "lang", "source")).drop("text")
     rows = rows.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
-        "stratum": F.xxhash64("lang", F.col("lang").isNull(), "source", F.col("source").isNull()), **features()})
+        "own": F.xxhash64("lang", F.col("lang").isNull(), "source", F.col("source").isNull()),
+        "wider": F.xxhash64("lang", F.col("lang").isNull()), "widest": F.lit(0).cast("long"), **features()})
     rows = stored(rows, "text-statistics")
-    sound = rows.where(~F.col("base_failed")).select("stratum", *names)
+    strata = _strata(rows)
+    sound = (rows.where(~F.col("base_failed")).select(F.explode(F.array("own", "wider", "widest")).alias("stratum"), *names)
+             .join(strata.select("stratum").distinct(), "stratum", "left_semi"))
+    rows = rows.join(strata, "own")
     groups = sound.groupBy("stratum").agg(
-        F.count("*").alias("n"), *[F.percentile_approx(a, [0.25, 0.5, 0.75]).alias(a) for a in names])
+        *[F.percentile_approx(a, [0.25, 0.5, 0.75]).alias(a) for a in names])
     zero = {f"cov_{a}_{b}": F.lit(0.0) for j, b in enumerate(names) for a in names[:j]}
     spread = {f"cov_{a}_{a}": F.greatest((F.col(a)[2] - F.col(a)[0]) / 1.349, F.lit(FLOORS[a])) ** 2 for a in names}
-    fit = groups.where(F.col("n") >= MIN_GROUP).select(
+    fit = groups.select(
         "stratum", *[F.col(a)[1].alias(f"mean_{a}") for a in names],
         *[x.alias(k) for k, x in {**zero, **spread}.items()])
     fit = _factors(fit, names)

@@ -113,6 +113,17 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert len([i for i in kept if i < 1000]) >= 198 and not [i for i in kept if i >= 1000]
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    """Noise in sources of a few documents: one in a language with many, one in a language of its own."""
+    rng = random.Random(5)
+    clean = [(i, " ".join(rng.choices(["lorem", "ipsum", "dolor", "sit", "amets"], k=80) + [f"w{j}{i}" for j in range(80)]),
+              "en", "a" if i < 190 else "b") for i in range(200)]
+    noisy = [(1000 + i, " ".join(f"{rng.randrange(999)}$%#*" for _ in range(200)), lang, "b") for i, lang in enumerate(["en", "fr", None])]
+    got = quality.judge(spark.createDataFrame(clean + noisy, "doc_id long, text string, lang string, source string"))
+    kept = {r.doc_id for r in got.where("kept").collect()}
+    assert len(kept) >= 198 and max(kept) < 1000
+
+
 def test_packing_places_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
