@@ -1,23 +1,32 @@
 """Quality rules: statistics of each text, then outliers of its language and source.
 
 The scatter of clean documents is estimated by minimum covariance determinant:
-starting from medians, each step keeps the three quarters of a group's documents
-that lie nearest and estimates centre and covariance from them again, which
-never raises the determinant.  Documents far off by Mahalanobis distance are
+from several starts, each step keeps the half of a group's documents that lie
+nearest and estimates centre and covariance from them again, until the
+determinant stops falling.  The start that ends with the smallest one counts, so
+junk hides only where it is the larger half.  The documents near that half give
+the final estimate.  Documents far off by Mahalanobis distance are
 rejected.  Groups too small for an estimate are judged by that of their language,
 or of all documents.  Everything is DataFrame expressions; a group is only ever aggregated.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.llm.blocks import stored
 
 MIN_WORDS = 50
-KEEP_SHARE = 0.75
-STEPS = 3
+KEEP_SHARE = 0.5
+#: Makes the covariance of the nearest half that of all, if the five features are normal.
+CONSISTENCY = 1.9122
+#: Squared distance that one in forty exceeds, and the same factor for the rest.
+NEAR, NEAR_CONSISTENCY = 12.8325, 1.0555
+#: A fall of the determinant's logarithm that is worth another step.
+LEAST_FALL = 0.01
 MIN_GROUP = 50
 #: Least standard deviation of each feature: closer documents count as alike.
 FLOORS = {"log_words": 0.5, "word_length": 0.3, "symbols": 0.1, "dup_lines": 0.1, "repeats": 0.1}
@@ -72,7 +81,7 @@ def features() -> dict[str, Column]:
 
 
 def _factors(fit: DataFrame, names: list[str]) -> DataFrame:
-    """Each group's centre and the Cholesky factors of its covariance ``cov_*``."""
+    """Centres with the Cholesky factors of their covariance ``cov_*`` and its ``log_det``."""
     for i, a in enumerate(names):
         for j in range(i + 1):
             rest = F.col(f"cov_{names[j]}_{a}")
@@ -80,12 +89,13 @@ def _factors(fit: DataFrame, names: list[str]) -> DataFrame:
                 rest = rest - F.col(f"factor_{i}_{k}") * F.col(f"factor_{j}_{k}")
             fit = fit.withColumn(f"factor_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j
                                  else rest / F.col(f"factor_{j}_{j}"))
+    fit = fit.withColumn("log_det", sum((2 * F.log(f"factor_{i}_{i}") for i in range(1, len(names))), 2 * F.log("factor_0_0")))
     return stored(fit.drop(*[x for x in fit.columns if x.startswith("cov_")]), "scatter")
 
 
-def _measured(rows: DataFrame, fit: DataFrame, names: list[str]) -> DataFrame:
-    """``rows`` with the squared Mahalanobis ``distance`` from their group's centre, null without one."""
-    rows = rows.join(fit, "stratum", "left")
+def _measured(rows: DataFrame, fit: DataFrame, names: list[str], how: str = "left") -> DataFrame:
+    """``rows`` with the squared Mahalanobis ``distance`` from their group's centres, null without one."""
+    rows = rows.join(fit, "stratum", how)
     for i, a in enumerate(names):
         gap = F.col(a) - F.col(f"mean_{a}")
         for k in range(i):
@@ -94,13 +104,54 @@ def _measured(rows: DataFrame, fit: DataFrame, names: list[str]) -> DataFrame:
     return rows.withColumn("distance", sum((F.col(f"solved_{i}") ** 2 for i in range(1, len(names))), F.col("solved_0") ** 2))
 
 
-def _scatter(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Centre and covariance of each group, no feature narrower than its floor."""
+def _scatter(rows: DataFrame, names: list[str], factor: float = CONSISTENCY) -> DataFrame:
+    """Centre and covariance of each group and start, no feature narrower than its floor."""
     pairs = [(a, b) for j, b in enumerate(names) for a in names[: j + 1]]
-    return rows.groupBy("stratum").agg(
-        *[F.avg(a).alias(f"mean_{a}") for a in names],
-        *[((F.greatest(F.var_pop(a), F.lit(FLOORS[a] ** 2))) if a == b else F.covar_pop(a, b)).alias(f"cov_{a}_{b}")
-          for a, b in pairs])
+    return rows.groupBy("stratum", "start").agg(
+        F.first("log_det").alias("log_det_before"), *[F.avg(a).alias(f"mean_{a}") for a in names],
+        *[F.greatest(factor * F.var_pop(a), F.lit(FLOORS[a] ** 2)).alias(f"cov_{a}_{b}") if a == b
+          else (factor * F.covar_pop(a, b)).alias(f"cov_{a}_{b}") for a, b in pairs])
+
+
+def _starts(sound: DataFrame, names: list[str]) -> DataFrame:
+    """Four first guesses for each group, feature by feature: around the median, in the narrowest
+    half, and around the lower and the upper quartile, where clean documents are if junk lies on one side."""
+    points = sound.groupBy("stratum").agg(*[
+        F.percentile_approx(a, [i / 20 for i in range(21)]).alias(a) for a in names])
+
+    def guesses(a: str) -> list[tuple[Column, Column]]:
+        q = F.col(a)
+        half = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(10)), lambda i: F.struct(
+            (F.get(q, i + 10) - F.get(q, i)).alias("width"), F.get(q, i + 5).alias("centre"))))
+        return [(q[10], (q[15] - q[5]) / 1.349), (half["centre"], half["width"] / 1.349),
+                (q[5], (q[10] - q[5]) / 0.6745), (q[15], (q[15] - q[10]) / 0.6745)]
+
+    told = {a: guesses(a) for a in names}
+    starts = F.array(*[F.struct(
+        F.lit(k).alias("start"), *[told[a][k][0].alias(f"mean_{a}") for a in names],
+        *[(F.greatest(told[b][k][1], F.lit(FLOORS[b])) ** 2 if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}")
+          for j, b in enumerate(names) for a in names[: j + 1]]) for k in range(4)])
+    return points.select("stratum", F.inline(starts))
+
+
+def _clean_scatter(sound: DataFrame, names: list[str]) -> DataFrame:
+    """Each group's centre and scatter, from all documents near the half with the smallest determinant
+    that any start leads to."""
+    moving, ended, first = _factors(_starts(sound, names), names), [], True
+    while first or not moving.isEmpty():
+        near = _measured(sound, moving, names, "inner").select("stratum", "start", *names, "distance", "log_det")
+        edge = near.groupBy("stratum", "start").agg(F.percentile_approx("distance", KEEP_SHARE, 1000).alias("edge"))
+        fit = _factors(_scatter(near.join(edge, ["stratum", "start"]).where("distance <= edge"), names), names)
+        # A first guess is no scatter of documents: its determinant says nothing yet.
+        falls = F.lit(first) | (F.col("log_det_before") - F.col("log_det") > LEAST_FALL)
+        ended.append(fit.where(~falls))
+        moving, first = fit.where(falls).drop("log_det_before"), False
+    fits = reduce(DataFrame.unionAll, ended)
+    best = F.min_by(F.struct(*[x for x in fits.columns if x.startswith(("mean_", "factor_"))]), F.struct("log_det", "start"))
+    half = stored(fits.groupBy("stratum").agg(best.alias("best")).select("stratum", "best.*"), "scatter")
+    near = _measured(sound, half, names, "inner").where(F.col("distance") <= NEAR)
+    fit = _scatter(near.withColumns({"start": F.lit(0), "log_det": F.lit(0.0)}), names, NEAR_CONSISTENCY)
+    return _factors(fit, names).drop("start", "log_det", "log_det_before")
 
 
 def _strata(rows: DataFrame) -> DataFrame:
@@ -134,19 +185,9 @@ def judge(docs: DataFrame) -> DataFrame:
     strata = _strata(rows)
     sound = (rows.where(~F.col("base_failed")).select(F.explode(F.array("own", "wider", "widest")).alias("stratum"), *names)
              .join(strata.select("stratum").distinct(), "stratum", "left_semi"))
+    sound = stored(sound, "features")
     rows = rows.join(strata, "own")
-    groups = sound.groupBy("stratum").agg(
-        *[F.percentile_approx(a, [0.25, 0.5, 0.75]).alias(a) for a in names])
-    zero = {f"cov_{a}_{b}": F.lit(0.0) for j, b in enumerate(names) for a in names[:j]}
-    spread = {f"cov_{a}_{a}": F.greatest((F.col(a)[2] - F.col(a)[0]) / 1.349, F.lit(FLOORS[a])) ** 2 for a in names}
-    fit = groups.select(
-        "stratum", *[F.col(a)[1].alias(f"mean_{a}") for a in names],
-        *[x.alias(k) for k, x in {**zero, **spread}.items()])
-    fit = _factors(fit, names)
-    for _ in range(STEPS):
-        near = _measured(sound, fit, names).where("distance is not null").select("stratum", *names, "distance")
-        edge = near.groupBy("stratum").agg(F.percentile_approx("distance", KEEP_SHARE, 1000).alias("edge"))
-        fit = _factors(_scatter(near.join(edge, "stratum").where("distance <= edge"), names), names)
+    fit = _clean_scatter(sound, names)
     return (_measured(rows, fit, names)
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(True)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -124,6 +124,17 @@ def test_small_groups_are_judged_by_wider_ones(spark):
     assert len(kept) >= 198 and max(kept) < 1000
 
 
+def test_junk_of_a_third_does_not_hide_itself(spark):
+    """Made-up noise texts are a third of their source."""
+    rng = random.Random(6)
+    clean = [(i, " ".join(rng.choices(["lorem", "ipsum", "dolor", "sit", "amets"], k=80) + [f"w{j}{i}" for j in range(80)]),
+              "en", "a") for i in range(200)]
+    noisy = [(1000 + i, " ".join(f"{rng.randrange(999)}$%#*" for _ in range(rng.randint(60, 400))), "en", "a") for i in range(100)]
+    got = quality.judge(spark.createDataFrame(clean + noisy, "doc_id long, text string, lang string, source string"))
+    kept = {r.doc_id for r in got.where("kept").collect()}
+    assert len(kept) >= 198 and max(kept) < 1000
+
+
 def test_packing_places_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
