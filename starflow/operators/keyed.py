@@ -27,6 +27,11 @@ from pyspark.sql import functions as F
 HISTORY_COLUMNS = ("valid_from", "valid_to", "is_current")
 
 
+def bookkeeping(df: DataFrame) -> list[str]:
+    """Columns that a stored table's upkeep adds (such as the delivery); they start with ``_``."""
+    return [c for c in df.columns if c.startswith("_")]
+
+
 def _tie_order(df: DataFrame, keys: Sequence[str], sequence: str,
                ties: Sequence[str] | None, ascending: bool) -> list[Column]:
     rest = [c for c in (ties if ties is not None else df.columns)

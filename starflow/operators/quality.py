@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 Rules = Mapping[str, str]
 
+# How a rejected row is kept as JSON: every column, timestamps to the microsecond.
+RECORD_FORMAT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def rule_passes(sql: str) -> Column:
     """TRUE when the predicate holds; a NULL result counts as failed."""
@@ -77,8 +80,7 @@ def rejected_rows(df: DataFrame, rules: Rules, table_name: str) -> DataFrame:
     as a JSON object in which NULL values are written as ``null``.
     """
     first = df.columns[0]
-    record = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                       {"ignoreNullFields": "false"})
+    record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), RECORD_FORMAT)
     return df.where(~all_rules_pass(rules)).select(
         F.lit(table_name).alias("table_name"),
         F.col(first).cast("string").alias("row_key"),

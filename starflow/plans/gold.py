@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starflow.functions.columns import date_key, iso_week, line_total, upper_case, weekday_name
 from starflow.operators.keyed import (
-    first_seen_history, history, latest_per_key, lookup_left, lookup_unique)
+    bookkeeping, first_seen_history, history, latest_per_key, lookup_left, lookup_unique)
 from starflow.operators.quality import filter_not_null
 
 Lookups = Mapping[str, DataFrame]
@@ -48,7 +48,7 @@ def customer_source(customers: DataFrame, lookups: Lookups, clock=None) -> DataF
     rows = customers.withColumn("customer_city", upper_case("customer_city"))
     return lookup_unique(rows, geo, ["customer_zip_code_prefix"]).select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state",
-        "geo_city", "geo_state", "ingest_at")
+        "geo_city", "geo_state", "ingest_at", *bookkeeping(customers))
 
 
 def seller_source(sellers: DataFrame, lookups: Lookups, clock=None) -> DataFrame:
@@ -58,7 +58,7 @@ def seller_source(sellers: DataFrame, lookups: Lookups, clock=None) -> DataFrame
     rows = filter_not_null(sellers, "seller_id", "seller_zip_code_prefix")
     return lookup_unique(rows, geo, ["seller_zip_code_prefix"]).select(
         "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
-        "geolocation_city", "geolocation_state", "ingest_at")
+        "geolocation_city", "geolocation_state", "ingest_at", *bookkeeping(sellers))
 
 
 def product_source(products: DataFrame, lookups: Lookups, clock=None) -> DataFrame:
@@ -74,7 +74,7 @@ def product_source(products: DataFrame, lookups: Lookups, clock=None) -> DataFra
         "product_id",
         F.col("product_category_name").alias("product_name"),
         F.col("product_category_name_english").alias("product_name_english"),
-        "ingest_at")
+        "ingest_at", *bookkeeping(products))
 
 
 def date_source(orders: DataFrame, lookups: Lookups, clock=None) -> DataFrame:
@@ -90,6 +90,7 @@ def date_source(orders: DataFrame, lookups: Lookups, clock=None) -> DataFrame:
         iso_week(ts).alias("week_of_year"),
         weekday_name(ts).alias("day_of_week"),
         _clock(clock).alias("ingest_at"),
+        *bookkeeping(orders),
     )
 
 
@@ -97,18 +98,19 @@ def orders_source(orders: DataFrame, lookups: Lookups, clock=None) -> DataFrame:
     return orders.select(
         "order_id", "order_status", "order_purchase_timestamp", "order_approved_at",
         "order_delivered_carrier_date", "order_delivered_customer_date",
-        "order_estimated_delivery_date", "ingest_at")
+        "order_estimated_delivery_date", "ingest_at", *bookkeeping(orders))
 
 
 def payments_source(payments: DataFrame, lookups: Lookups, clock=None) -> DataFrame:
     return payments.select(
-        "order_id", "payment_sequential", "payment_type", "payment_installments", "ingest_at")
+        "order_id", "payment_sequential", "payment_type", "payment_installments", "ingest_at",
+        *bookkeeping(payments))
 
 
 def review_source(reviews: DataFrame, lookups: Lookups, clock=None) -> DataFrame:
     return reviews.select(
         "order_id", "review_id", "review_score", "rating", "review_comment_message",
-        "review_creation_date", "review_answer_timestamp", "ingest_at")
+        "review_creation_date", "review_answer_timestamp", "ingest_at", *bookkeeping(reviews))
 
 
 FACT_PRODUCT_MEASURES = (
@@ -132,53 +134,61 @@ def fact_sales_source(items: DataFrame, lookups: Lookups, clock=None) -> DataFra
         "order_id", "customer_id", "order_item_id", "product_id", "seller_id", "price",
         "freight_value", line_total("price", "freight_value").alias("total_price"),
         "payment_sequential", "payment_value", *FACT_PRODUCT_MEASURES,
-        _clock(clock).alias("fact_ingest_at"))
+        _clock(clock).alias("fact_ingest_at"), *bookkeeping(items))
 
 
 @dataclass(frozen=True)
 class GoldSpec:
     name: str
     driver: str                      # silver entity whose versions drive the table
-    lookups: tuple[str, ...]         # silver entities read as current snapshots
+    # Silver entities read as current snapshots: the driver's column and the entity's it is looked up by.
+    lookups: Mapping[str, tuple[str, str]]
     source: Callable[..., DataFrame]
     keys: tuple[str, ...]
     merge: str                       # "history", "first" or "latest"
     sequence: str = "ingest_at"
+    stamped: bool = False            # the source stamps rows with the processing time
     comment: str = ""
 
 
+CUSTOMER_ZIP = {"geolocation": ("customer_zip_code_prefix", "geolocation_zip_code_prefix")}
+SELLER_ZIP = {"geolocation": ("seller_zip_code_prefix", "geolocation_zip_code_prefix")}
+CATEGORY = {"product_category": ("product_category_name", "product_category_name")}
+LINE_LOOKUPS = {"orders": ("order_id", "order_id"), "payments": ("order_id", "order_id"),
+                "products": ("product_id", "product_id")}
+
 GOLD: dict[str, GoldSpec] = {g.name: g for g in (
-    GoldSpec("dim_customer", "customers", ("geolocation",), customer_source,
+    GoldSpec("dim_customer", "customers", CUSTOMER_ZIP, customer_source,
              ("customer_id",), "first", comment="Customer dimension"),
-    GoldSpec("dim_seller", "sellers", ("geolocation",), seller_source,
+    GoldSpec("dim_seller", "sellers", SELLER_ZIP, seller_source,
              ("seller_id",), "first", comment="Seller dimension"),
-    GoldSpec("dim_products", "products", ("product_category",), product_source,
+    GoldSpec("dim_products", "products", CATEGORY, product_source,
              ("product_id",), "history", comment="Product dimension"),
-    GoldSpec("dim_date", "orders", (), date_source,
-             ("date_key",), "first", comment="Date dimension"),
-    GoldSpec("dim_orders", "orders", (), orders_source,
+    GoldSpec("dim_date", "orders", {}, date_source,
+             ("date_key",), "first", stamped=True, comment="Date dimension"),
+    GoldSpec("dim_orders", "orders", {}, orders_source,
              ("order_id",), "history", comment="Order dimension"),
-    GoldSpec("dim_payments", "payments", (), payments_source,
+    GoldSpec("dim_payments", "payments", {}, payments_source,
              ("order_id",), "history", comment="Payment dimension"),
-    GoldSpec("dim_review", "order_reviews", (), review_source,
+    GoldSpec("dim_review", "order_reviews", {}, review_source,
              ("review_id",), "history", comment="Review dimension"),
-    GoldSpec("fact_sales", "order_items", ("orders", "payments", "products"), fact_sales_source,
+    GoldSpec("fact_sales", "order_items", LINE_LOOKUPS, fact_sales_source,
              ("order_id", "order_item_id"), "latest", sequence="fact_ingest_at",
-             comment="Sales fact"),
+             stamped=True, comment="Sales fact"),
 )}
 
 # Variants of the same tables with other merge choices.
 GOLD_VARIANTS: dict[str, GoldSpec] = {
     "dim_customer_tracked": GoldSpec(
-        "dim_customer_tracked", "customers", ("geolocation",), customer_source,
+        "dim_customer_tracked", "customers", CUSTOMER_ZIP, customer_source,
         ("customer_id",), "history", comment="Customer dimension with every version"),
     "dim_seller_tracked": GoldSpec(
-        "dim_seller_tracked", "sellers", ("geolocation",), seller_source,
+        "dim_seller_tracked", "sellers", SELLER_ZIP, seller_source,
         ("seller_id",), "history", comment="Seller dimension with every version"),
     "fact_sales_literal_key": GoldSpec(
-        "fact_sales_literal_key", "order_items", ("orders", "payments", "products"),
+        "fact_sales_literal_key", "order_items", LINE_LOOKUPS,
         fact_sales_source, ("order_item_id",), "latest", sequence="fact_ingest_at",
-        comment="Sales fact keyed by line number alone"),
+        stamped=True, comment="Sales fact keyed by line number alone"),
 }
 
 

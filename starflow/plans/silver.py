@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starflow.functions.columns import grams_to_kg, line_total, score_band, upper_case, volume_cm3
-from starflow.operators.keyed import latest_per_key
+from starflow.operators.keyed import bookkeeping, latest_per_key
 from starflow.operators.quality import filter_not_null
 
 SEQUENCE = "ingest_at"
@@ -46,6 +46,7 @@ def enforce_schema(df: DataFrame, ddl: str, required: tuple[str, ...] = ()) -> D
     """Project to a declared schema: columns in order, cast to their types.
 
     A NULL in a required column raises an error instead of being stored.
+    Bookkeeping columns stay.
     """
     cols = []
     for field in StructType.fromDDL(ddl).fields:
@@ -54,7 +55,7 @@ def enforce_schema(df: DataFrame, ddl: str, required: tuple[str, ...] = ()) -> D
             c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required column {field.name}"))
                        ).otherwise(c).cast(field.dataType)
         cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *bookkeeping(df))
 
 
 def _customers(df: DataFrame, clock=None) -> DataFrame:
@@ -63,8 +64,8 @@ def _customers(df: DataFrame, clock=None) -> DataFrame:
 
 def _geolocation(df: DataFrame, clock=None) -> DataFrame:
     # The zip map is restamped with the silver run's own processing time, so a later
-    # delivery must win over an earlier one before both get the same stamp.
-    return (latest_per_key(df, ["geolocation_zip_code_prefix"], SEQUENCE)
+    # row of one delivery must win before all get the same stamp.
+    return (latest_per_key(df, ["geolocation_zip_code_prefix", *bookkeeping(df)], SEQUENCE)
             .withColumn("ingest_at", clock if clock is not None else F.current_timestamp()))
 
 

@@ -1,10 +1,10 @@
-"""Catalog registration of stored tables, with layer tags and comments."""
+"""Stored tables: folders, partitions that are replaced whole, and catalog registration with tags and comments."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -27,6 +27,47 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [n[len(prefix):] for n in names if n.startswith(prefix)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it is missing, so that a stream can start on it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
+def clear_partition(spark: SparkSession, folder: str, *by: str) -> None:
+    """Overwrite a partition folder with no rows; ``by`` names its inner partition columns."""
+    schema = spark.read.parquet(folder).schema
+    (spark.createDataFrame([], schema).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*by).parquet(folder))
+
+
+def _staged(path: str) -> str:
+    return f"{path.rstrip('/')}_staged"
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, by: Sequence[str]) -> None:
+    """Overwrite the partitions of ``path`` that ``rows`` fall into; ``rows`` may come from there.
+
+    The rows are first stored whole beside ``path``.  If the replacement is
+    interrupted after that, :func:`finish_replacement` completes it.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*by).parquet(_staged(path)))
+    finish_replacement(spark, path, by)
+
+
+def finish_replacement(spark: SparkSession, path: str, by: Sequence[str]) -> bool:
+    """Complete a replacement whose rows are all stored; False if there is none."""
+    staged = _staged(path)
+    if not partition_values(spark, staged, by[0]) or not path_exists(spark, f"{staged}/_SUCCESS"):
+        return False
+    rows = spark.read.parquet(staged)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+    (spark.createDataFrame([], rows.schema).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*by).parquet(staged))
+    return True
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 

@@ -2,24 +2,27 @@
 
 Layout under a lake root (a folder on shared storage):
 
-* ``bronze/<table>``      -- Parquet file-sink output (exactly-once appends,
-  committed files listed in ``_spark_metadata``);
-* ``quality/rejected/<table>``, ``quality/metrics/<table>`` -- the quarantine
-  and per-rule counts of every bronze micro-batch, overwritten per batch;
+* ``bronze/<table>``, ``quality/rejected/<table>``, ``quality/metrics/<table>``
+  -- kept rows, quarantine and per-rule counts, each with a partition per
+  delivery (``_batch``: the number of the micro-batch that read it);
 * ``silver/<table>``, ``gold/<table>`` -- keyed tables
   (:class:`starflow.streaming.tables.KeyedTable`);
 * ``_checkpoints/<layer>/<table>`` -- stream progress.
 
 A refresh runs bronze, then silver, then gold; within a layer all streams run
 concurrently, each with ``trigger(availableNow=True)``, so it processes exactly
-the input that is new since its checkpoint and stops.  Silver streams the
-bronze file-sink output; gold streams silver's change log (one row per key and
-delivery) and reads current silver tables as lookups, re-read in every
-micro-batch so a lookup never goes stale.
+the input that is new since its checkpoint and stops.  Bronze reads each
+delivery once for its three outputs.  Silver streams bronze; gold streams
+silver's change log (one row per key and delivery) and reads current silver
+tables as lookups, re-read in every micro-batch.
 
 A refresh with no new input starts no micro-batch and changes no table.  A
-refresh stopped part-way resumes from its checkpoints: bronze appends are
-exactly-once and every keyed-table write replaces its own earlier attempt.
+refresh stopped part-way resumes from its checkpoints: every write replaces its
+own earlier attempt, so each delivery counts exactly once.
+
+Rows keep the number of their delivery in every layer's log.  A delivery whose
+bronze partition is written again therefore flows through silver and gold and
+replaces itself there; :mod:`starflow.streaming.corrections` builds on that.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -39,9 +42,12 @@ from starflow.plans import bronze as bronze_layer
 from starflow.plans import gold as gold_layer
 from starflow.plans import silver as silver_layer
 from starflow.session import require_checkpoint_dir
-from starflow.sources.landing import ENTITIES, landing_schema, stream_landing
-from starflow.sources.tables import path_exists, register_table
+from starflow.sources.landing import ENTITIES, LANDING_DDL, landing_schema, stream_landing
+from starflow.sources.tables import (
+    finish_replacement, make_folder, partition_values, path_exists, register_table)
 from starflow.operators.keyed import latest_per_key
+from starflow.operators.quality import RECORD_FORMAT
+from starflow.plans.privacy import ERASED, ERASED_CUSTOMERS_DDL, erase_customers, erase_records
 from starflow.streaming import live
 from starflow.streaming.tables import BATCH, BUCKET, KeyedTable
 
@@ -54,6 +60,11 @@ QUALITY_DDL = {
 }
 
 
+def bronze_schema(entity: str) -> StructType:
+    """Columns of a stored bronze table, the delivery number included."""
+    return StructType(landing_schema(entity).fields).add("ingest_at", "timestamp").add(BATCH, "long")
+
+
 def landing_glob(base_dir: str, entity: str) -> str:
     """Stream path of a landing table stored as ``landing_<entity>.parquet``.
 
@@ -77,6 +88,15 @@ class Lake:
     def metrics(self, entity: str) -> str:
         return f"{self.root}/quality/metrics/{bronze_layer.TABLE_NAMES[entity]}"
 
+    def withdrawn(self, entity: str) -> str:
+        """Keys of withdrawn deliveries."""
+        return f"{self.root}/corrections/withdrawn/{bronze_layer.TABLE_NAMES[entity]}"
+
+    @property
+    def erased_customers(self) -> str:
+        """List of customers whose personal data must not be stored again."""
+        return f"{self.root}/corrections/erased_customers"
+
     def silver(self, entity: str) -> str:
         return f"{self.root}/silver/{bronze_layer.TABLE_NAMES[entity]}"
 
@@ -119,49 +139,85 @@ class Refresh:
         """Stream name, unique per lake so refreshes of two lakes can run side by side."""
         return f"{layer}_{table}@{self.lake.root.rstrip('/').rsplit('/', 1)[-1]}"
 
-    def _start_bronze(self, entity: str) -> list[StreamingQuery]:
+    def _start_bronze(self, entity: str) -> StreamingQuery:
         src = stream_landing(self.spark, self.landing[entity], entity, self.max_files_per_trigger)
-        queries = [
-            bronze_layer.bronze(src, entity).writeStream
-            .queryName(self._query_name("bronze", entity))
-            .format("parquet")
-            .option("checkpointLocation", self.lake.checkpoint("bronze", entity))
-            .trigger(availableNow=True)
-            .start(self.lake.bronze(entity))]
-        if self.quality:
-            lake = self.lake
-
-            def write_quality(batch: DataFrame, batch_id: int) -> None:
-                # Two outputs from one micro-batch: keep it for the second pass
-                # instead of reading the delivery's files again.
-                batch.persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    tag = F.lit(batch_id).cast("long").alias(BATCH)
-                    (bronze_layer.bronze_rejects(batch, entity).select("*", tag)
-                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy(BATCH).parquet(lake.rejected(entity)))
-                    (bronze_layer.bronze_metrics(batch, entity).select("*", tag)
+        for path in self.landed_paths(entity):
+            make_folder(self.spark, path)
+
+        def land(batch: DataFrame, batch_id: int) -> None:
+            # Several outputs from one read of the delivery's files.
+            batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                outputs = [bronze_layer.bronze(batch, entity)]
+                if self.quality:
+                    outputs += [bronze_layer.bronze_rejects(batch, entity),
+                                bronze_layer.bronze_metrics(batch, entity)]
+                if entity == "customers" and path_exists(self.spark, self.lake.erased_customers):
+                    for i, erase in enumerate((erase_customers, erase_records)[:len(outputs)]):
+                        outputs[i] = erase(outputs[i], self.erased_customers())
+                for path, rows in zip(self.landed_paths(entity), outputs):
+                    (rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
                      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy(BATCH).parquet(lake.metrics(entity)))
-                finally:
-                    batch.unpersist()
-
-            queries.append(
-                src.writeStream.queryName(self._query_name("quality", entity))
-                .foreachBatch(write_quality)
-                .option("checkpointLocation", self.lake.checkpoint("quality", entity))
+                     .partitionBy(BATCH).parquet(path))
+            finally:
+                batch.unpersist()
+
+        return (src.writeStream.queryName(self._query_name("bronze", entity)).foreachBatch(land)
+                .option("checkpointLocation", self.lake.checkpoint("bronze", entity))
                 .trigger(availableNow=True).start())
-        return queries
+
+    def landed_paths(self, entity: str) -> list[str]:
+        """Folders with a partition per delivery: kept rows, quarantine and per-rule counts."""
+        return [self.lake.bronze(entity), self.lake.rejected(entity), self.lake.metrics(entity)]
+
+    def bronze_rows(self, entity: str) -> DataFrame:
+        """A bronze table with each row's delivery and whether its personal data was erased."""
+        return self.spark.read.schema(bronze_schema(entity).add(ERASED, "boolean")).parquet(self.lake.bronze(entity))
+
+    def quarantine(self, entity: str) -> DataFrame:
+        """Rejected rows of one table with their delivery."""
+        schema = f"{QUALITY_DDL['rejected']}, {ERASED} BOOLEAN, {BATCH} BIGINT"
+        return self.spark.read.schema(schema).parquet(self.lake.rejected(entity))
+
+    def landed_rows(self, entity: str) -> DataFrame:
+        """All rows that ever arrived for a table, kept or rejected."""
+        schema = landing_schema(entity)
+        rejected = self.quarantine(entity).select(F.from_json("record", schema, RECORD_FORMAT).alias("r")).select("r.*")
+        return self.bronze_rows(entity).select(*schema.names).unionByName(rejected)
+
+    def erased_customers(self) -> DataFrame:
+        if path_exists(self.spark, self.lake.erased_customers):
+            return self.spark.read.schema(ERASED_CUSTOMERS_DDL).parquet(self.lake.erased_customers)
+        return self.spark.createDataFrame([], ERASED_CUSTOMERS_DDL)
+
+    def _stamp(self, table: KeyedTable, batch: DataFrame) -> Column:
+        """Processing time, later for later deliveries; one that comes again keeps its first."""
+        stamp = F.timestamp_micros(F.unix_micros(F.current_timestamp()) + F.col(BATCH))
+        known = partition_values(self.spark, table.log_path, BATCH)
+        again = [r[0] for r in batch.select(BATCH).distinct().collect() if str(r[0]) in known]
+        if again:
+            first = (table.read_log().where(F.col(BATCH).isin(*again)).groupBy(BATCH)
+                     .agg(F.max(F.unix_micros(table.sequence))).collect())
+            for delivery, micros in first:
+                stamp = F.when(F.col(BATCH) == delivery, F.timestamp_micros(F.lit(micros))).otherwise(stamp)
+        return stamp
+
+    def _stream(self, schema: StructType, path: str) -> DataFrame:
+        """New files of a stored table; files replaced before they are read count as gone."""
+        return self.spark.readStream.schema(schema).option("ignoreMissingFiles", "true").parquet(path)
+
+    def bronze_stream(self, entity: str) -> DataFrame:
+        return self._stream(bronze_schema(entity), self.lake.bronze(entity))
 
     def _start_silver(self, entity: str) -> StreamingQuery:
         table = self.silver_table(entity)
-        bronze_schema = StructType(landing_schema(entity).fields).add("ingest_at", "timestamp")
-        src = self.spark.readStream.schema(bronze_schema).parquet(self.lake.bronze(entity))
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            table.apply(silver_layer.clean(batch, entity), batch_id)
+            clock = self._stamp(table, batch) if entity == "geolocation" else None
+            table.apply(silver_layer.clean(batch, entity, clock), batch_id)
 
-        return (src.writeStream.queryName(self._query_name("silver", entity)).foreachBatch(merge)
+        return (self.bronze_stream(entity).writeStream
+                .queryName(self._query_name("silver", entity)).foreachBatch(merge)
                 .option("checkpointLocation", self.lake.checkpoint("silver", entity))
                 .trigger(availableNow=True).start())
 
@@ -170,31 +226,27 @@ class Refresh:
         driver = self.silver_table(g.driver)
         log_schema = (silver_layer.SILVER[g.driver].schema
                       .add(BATCH, "long").add(BUCKET, "integer"))
-        src = self.spark.readStream.schema(log_schema).parquet(driver.log_path)
         table = self.gold_table(name)
-        lookups = {e: self.silver_table(e) for e in g.lookups}
+        make_folder(self.spark, driver.log_path)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            current = {e: t.read() for e, t in lookups.items()}
-            changes = batch.drop(BATCH, BUCKET)
-            if g.merge == "latest":
-                # The source stamps all rows alike, so only each key's latest version may enter.
-                changes = latest_per_key(changes, driver.keys, driver.sequence)
-            rows = g.source(changes, current, None)
-            table.apply(rows, batch_id)
-
-        return (src.writeStream.queryName(self._query_name("gold", name)).foreachBatch(merge)
+            clock = self._stamp(table, batch) if g.stamped else None
+            table.apply(g.source(batch.drop(BUCKET), self.lookups(name), clock), batch_id)
+
+        return (self._stream(log_schema, driver.log_path).writeStream
+                .queryName(self._query_name("gold", name)).foreachBatch(merge)
                 .option("checkpointLocation", self.lake.checkpoint("gold", name))
                 .trigger(availableNow=True).start())
 
+    def lookups(self, name: str) -> dict[str, DataFrame]:
+        """Current silver tables that a gold table looks rows up in."""
+        return {e: self.silver_table(e).read() for e in gold_layer.spec(name).lookups}
+
     # -- orchestration -------------------------------------------------------
     def _run_layer(self, starters) -> None:
         if self._stopped.is_set():
             return
-        queries: list[StreamingQuery] = []
-        for start in starters:
-            started = start()
-            queries.extend(started if isinstance(started, list) else [started])
+        queries = [start() for start in starters]
         self._active = queries
         for q in queries:
             q.awaitTermination()
@@ -206,6 +258,7 @@ class Refresh:
     def run(self, layers: tuple[str, ...] = LAYERS) -> bool:
         """Run the layers in order; False if :meth:`stop` interrupted the run."""
         self._stopped.clear()
+        self.recover()
         if "bronze" in layers:
             self._run_layer([lambda e=e: self._start_bronze(e) for e in self.entities])
         if "silver" in layers:
@@ -214,6 +267,14 @@ class Refresh:
             self._run_layer([lambda n=n: self._start_gold(n) for n in self.gold_tables])
         return not self._stopped.is_set()
 
+    def recover(self) -> None:
+        """Finish corrections of stored tables that were interrupted."""
+        for e in self.entities:
+            for path in self.landed_paths(e):
+                finish_replacement(self.spark, path, (BATCH,))
+        for name in self.gold_tables:
+            self.gold_table(name).recover()
+
     def stop(self) -> None:
         """Stop the running streams at once; a later ``run`` resumes from checkpoints."""
         self._stopped.set()
@@ -245,7 +306,7 @@ class Refresh:
 
     def _read(self, path: str) -> DataFrame:
         """A stored table, or an empty frame if nothing has been written yet."""
-        if path_exists(self.spark, path):
+        if any(partition_values(self.spark, path, c) for c in (BATCH, BUCKET)):
             return self.spark.read.parquet(path)
         return self.spark.createDataFrame([], "_empty int")
 
@@ -255,17 +316,19 @@ class Refresh:
         The quarantine and per-rule counts of each bronze table are registered as
         ``quality.rejected_<table>`` and ``quality.metrics_<table>``.
         """
-        silver_ddl = {f"silver.{bronze_layer.TABLE_NAMES[e]}": silver_layer.SILVER[e].ddl
-                      for e in self.entities}
+        # Bronze and silver tables carry their declared schema in the catalog.
+        declared = {f"bronze.{bronze_layer.TABLE_NAMES[e]}": (f"{LANDING_DDL[e]}, ingest_at TIMESTAMP, {BATCH} BIGINT", BATCH)
+                    for e in self.entities}
+        declared |= {f"silver.{bronze_layer.TABLE_NAMES[e]}": (f"{silver_layer.SILVER[e].ddl}, {BUCKET} INT", BUCKET)
+                     for e in self.entities}
         for layer, name, path in self.table_paths():
             if not path_exists(self.spark, path):
                 continue
             comment = gold_layer.spec(name.split(".", 1)[1]).comment if layer == "gold" else ""
-            if name in silver_ddl:
-                # Silver tables carry their declared schema in the catalog.
+            if name in declared:
+                columns, partition = declared[name]
                 register_table(self.spark, name, path, {"quality": layer}, comment,
-                               columns=f"{silver_ddl[name]}, {BUCKET} INT",
-                               partitioned_by=(BUCKET,))
+                               columns=columns, partitioned_by=(partition,))
             else:
                 register_table(self.spark, name, path, {"quality": layer}, comment)
         for e in self.entities:
@@ -374,8 +437,7 @@ def order_status_board(spark: SparkSession, landing_dir: str, buckets: int = 16)
 def hourly_orders_stream(spark: SparkSession, landing_dir: str, buckets: int = 16) -> DataFrame:
     """Orders per purchase hour in tumbling windows over the bronze order stream."""
     refresh = _silver_lake(spark, landing_dir, ("orders",), layers=("bronze",), buckets=buckets)
-    bronze_schema = StructType(landing_schema("orders").fields).add("ingest_at", "timestamp")
-    src = spark.readStream.schema(bronze_schema).parquet(refresh.lake.bronze("orders"))
+    src = refresh.bronze_stream("orders")
     path = f"{refresh.lake.root}/live/hourly_orders"
     live.hourly_orders(spark, src, path, refresh.lake.checkpoint("live", "hourly_orders"),
                        buckets).awaitTermination()

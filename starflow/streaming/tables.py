@@ -2,21 +2,24 @@
 
 Parquet has no ``MERGE``, so a keyed table is two folders:
 
-* ``log``  -- every micro-batch's rows, already reduced per key (latest row,
-  first row or one row per version), partitioned by ``_batch`` and a key
-  bucket ``_bucket = pmod(xxhash64(keys), buckets)``;
+* ``log``  -- every delivery's rows, already reduced per key (latest row,
+  first row or one row per version), partitioned by delivery ``_batch`` and a
+  key bucket ``_bucket = pmod(xxhash64(keys), buckets)``;
 * ``data`` -- the table itself, partitioned by ``_bucket``.
 
-A micro-batch (1) overwrites its own ``_batch`` partitions of the log and
-(2) recomputes the buckets it touched from the log and overwrites them in
-``data`` (dynamic partition overwrite).  The table is never its own input, so
-a retried batch -- after a failure between or during the two writes -- simply
-replaces what the failed attempt wrote: replays change nothing.  Buckets the
-batch did not touch are not read or written.
+A micro-batch (1) overwrites the log partitions of its deliveries and (2)
+merges its rows into the buckets they fall into, which it overwrites in
+``data`` (dynamic partition overwrite).  What a merge reads depends on the size
+of those buckets, not on how many deliveries there have been.
+
+The log makes the past correctable.  A delivery that comes again -- after a
+failure between or during the two writes, or with corrected rows -- replaces
+its part of the log, and its buckets are recomputed from the whole log.  The
+same way a delivery can be withdrawn (:meth:`KeyedTable.withdraw`) or some of
+its rows amended (:meth:`KeyedTable.amend`).
 
 Limits: one writer per table; a reader may see some buckets before others
-while step (2) commits; recomputation cost grows with the log of the touched
-buckets (periodic compaction of the log is left to operations).
+while step (2) commits.
 """
 
 from __future__ import annotations
@@ -28,8 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starflow.sources.tables import partition_values, path_exists
-from starflow.operators.keyed import first_per_key, latest_per_key, versions, with_validity
+from starflow.sources.tables import (
+    clear_partition, finish_replacement, partition_values, path_exists, replace_partitions)
+from starflow.operators.keyed import (
+    HISTORY_COLUMNS, first_per_key, latest_per_key, versions, with_validity)
 
 BUCKET = "_bucket"
 BATCH = "_batch"
@@ -104,36 +109,97 @@ class KeyedTable:
     def data_path(self) -> str:
         return f"{self.path}/data"
 
-    def _bucket(self) -> F.Column:
+    def bucket(self) -> F.Column:
+        """The bucket of a row that has the key columns."""
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch; safe to call again with the same batch."""
-        reduced = self.kind.reduce_batch(batch, self.keys, self.sequence)
-        rows = _gathered(reduced.withColumn(BUCKET, self._bucket())
-                         .withColumn(BATCH, F.lit(batch_id).cast("long")))
+        """Merge one micro-batch; safe to call again with the same batch.
+
+        Rows may name their delivery in a column ``_batch``; without it the whole
+        batch is delivery ``batch_id``.  A delivery must come whole.
+        """
+        if BATCH in batch.columns:
+            deliveries = [r[0] for r in batch.select(BATCH).distinct().collect()]
+        else:
+            deliveries = [batch_id]
+            batch = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        known = set(partition_values(self.spark, self.log_path, BATCH))
+        again = any(str(d) in known for d in deliveries)
+        rows = _gathered(self._reduced(batch))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH, BUCKET).parquet(self.log_path))
-        self._rebuild(batch_id, rows.schema)
-
-    def _rebuild(self, batch_id: int, schema) -> None:
-        if not path_exists(self.spark, self.log_path):
-            return
-        log = self.spark.read.schema(schema).parquet(self.log_path)
-        # The touched buckets are the bucket folders this batch wrote: at most
-        # ``buckets`` small integers, read from the file listing.
-        touched = [int(v) for v in partition_values(
-            self.spark, f"{self.log_path}/{BATCH}={batch_id}", BUCKET)]
+        self._rebuild(deliveries, rows.schema, again)
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        """One row per key (and version) of every delivery, with its bucket."""
+        reduced = self.kind.reduce_batch(rows, [*self.keys, BATCH], self.sequence)
+        return reduced.select(*[c for c in reduced.columns if c not in (BATCH, BUCKET)],
+                              self.bucket().alias(BUCKET), F.col(BATCH).cast("long").alias(BATCH))
+
+    def _rebuild(self, deliveries: Sequence[int], schema: StructType, again: bool) -> None:
+        """Bring the buckets that these deliveries touch up to date."""
+        # The touched buckets are folders: at most ``buckets`` small integers.
+        touched = {int(v) for d in deliveries for v in partition_values(
+            self.spark, f"{self.log_path}/{BATCH}={d}", BUCKET)}
         if not touched:
             return
-        touched_log = log.where(F.col(BUCKET).isin(touched))
-        folded = _gathered(self.kind.fold_log(touched_log, self.keys, self.sequence)
-                           .withColumn(BUCKET, self._bucket()))
+        log = self.spark.read.schema(schema).parquet(self.log_path).where(F.col(BUCKET).isin(*touched))
+        if not again and self.exists():
+            merged = self.spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(*touched))
+            log = (merged.drop(*HISTORY_COLUMNS).withColumn(BATCH, F.lit(-1).cast("long"))
+                   .unionByName(log.where(F.col(BATCH).isin(*deliveries))))
+        self._store(log)
+
+    def _store(self, log: DataFrame) -> None:
+        """Overwrite the buckets of ``log`` with what its rows fold to."""
+        folded = _gathered(self.kind.fold_log(log, self.keys, self.sequence)
+                           .withColumn(BUCKET, self.bucket()))
         cols = [c for c in folded.columns if c not in (BATCH, BUCKET)]
         (folded.select(*cols, BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.data_path))
 
+    def withdraw(self, delivery: int) -> None:
+        """Make the table what it would be without a delivery; may be repeated."""
+        folder = f"{self.log_path}/{BATCH}={delivery}"
+        touched = {int(v) for v in partition_values(self.spark, folder, BUCKET)}
+        if not touched:
+            return
+        log = self.read_log().where(F.col(BUCKET).isin(*touched) & (F.col(BATCH) != delivery))
+        left = {r[0] for r in log.select(BUCKET).distinct().collect()}
+        if left:
+            self._store(log)
+        for bucket in touched - left:
+            clear_partition(self.spark, f"{self.data_path}/{BUCKET}={bucket}")
+        # Only now may the log forget the delivery: it tells a repetition what to do.
+        clear_partition(self.spark, folder, BUCKET)
+
+    def amend(self, rows: DataFrame) -> None:
+        """Replace the log's rows of the same keys and deliveries (``_batch``) by ``rows``.
+
+        Everything else stays, so history gains no version.  May be repeated.
+        """
+        rows = self._reduced(rows).persist()
+        try:
+            parts = [tuple(r) for r in rows.select(BATCH, BUCKET).distinct().collect()]
+            if not parts:
+                return
+            log = self.read_log()
+            deliveries, buckets = ({p[i] for p in parts} for i in (0, 1))
+            touched = log.where(F.col(BATCH).isin(*deliveries) & F.col(BUCKET).isin(*buckets))
+            others = touched.join(rows.select(*self.keys, BATCH), [*self.keys, BATCH], "left_anti")
+            replace_partitions(self.spark, self.log_path, _gathered(others.select(*log.columns).unionByName(rows)),
+                               (BATCH, BUCKET))
+            self._store(self.read_log().where(F.col(BUCKET).isin(*buckets)))
+        finally:
+            rows.unpersist()
+
+    def recover(self) -> None:
+        """Finish an amendment that was interrupted."""
+        if finish_replacement(self.spark, self.log_path, (BATCH, BUCKET)):
+            self._store(self.read_log())
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.data_path)
 
@@ -148,4 +214,6 @@ class KeyedTable:
         return self.spark.read.parquet(self.data_path).drop(BUCKET)
 
     def read_log(self) -> DataFrame:
-        return self.spark.read.parquet(self.log_path).drop(BUCKET, BATCH)
+        """All deliveries' rows with their delivery (``_batch``) and bucket (``_bucket``)."""
+        rows = self.spark.read.parquet(self.log_path)
+        return rows.withColumn(BATCH, F.col(BATCH).cast("long"))

@@ -147,7 +147,7 @@ def test_keyed_table_recovers_from_a_failure_between_its_two_writes(spark, monke
     crashed.apply(parts[0], 0)
     real_rebuild = KeyedTable._rebuild
 
-    def fail(self, batch_id, schema):
+    def fail(self, *args):
         raise RuntimeError("stopped between the log write and the table write")
 
     monkeypatch.setattr(KeyedTable, "_rebuild", fail)
