@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starflow.operators import keyed
-from starflow.plans import approx, buyers, delivery, integrity, models, payments, places, sales
+from starflow.plans import (
+    approx, buyers, delivery, forecast, integrity, models, payments, places, sales, sellers)
 from starflow.plans import bronze as bronze_layer
 from starflow.plans.warehouse import BatchWarehouse
-from starflow.streaming import refresh
+from starflow.streaming import feed, refresh
 from starflow.sources.landing import ENTITIES, Landing, landing_path, landing_table_name
 
 
@@ -86,7 +87,7 @@ def table_profile(spark, landing_dir) -> DataFrame:
 
 
 def payments_contract(spark, landing_dir) -> DataFrame:
-    return payments.typed_payments(Landing(spark, landing_dir)["payment_feed"])
+    return feed.payments_contract(spark, landing_dir)
 
 
 def orphan_references(spark, landing_dir) -> DataFrame:
@@ -305,6 +306,27 @@ def events_history_per_user(spark, data_dir) -> DataFrame:
     return keyed.history(_events(spark, data_dir), EVENT_KEY, EVENT_SEQUENCE)
 
 
+# Sellers, backlog and payments over all that arrived ----------------------------
+
+def seller_record_at_purchase(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    return sellers.seller_record_at_purchase(w.bronze("order_items"), w.landing["orders"])
+
+
+def seller_repeat_buyers(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    return sellers.seller_repeat_buyers(w.bronze("order_items"), w.bronze("orders"), w.bronze("customers"))
+
+
+def open_orders_by_day(spark, landing_dir) -> DataFrame:
+    return delivery.open_orders_by_day(_w(spark, landing_dir).landing["orders"])
+
+
+def payment_allocation(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    return payments.payment_allocation(w.bronze("payments"), w.bronze("order_items"))
+
+
 # Learning ----------------------------------------------------------------------
 
 def customer_segments(spark, landing_dir) -> DataFrame:
@@ -325,6 +347,12 @@ def late_delivery_model(spark, landing_dir) -> DataFrame:
                                       w.silver("products"))
 
 
+def demand_forecast(spark, landing_dir) -> DataFrame:
+    w = _w(spark, landing_dir)
+    return forecast.demand_forecast(forecast.weekly_demand(
+        w.bronze("order_items"), w.landing["orders"], w.landing["products"]))
+
+
 # Incremental and live --------------------------------------------------------
 
 def full_refresh(spark, landing_dir) -> DataFrame:

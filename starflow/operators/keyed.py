@@ -121,6 +121,26 @@ def with_validity(versions_df: DataFrame, keys: Sequence[str], sequence: str,
     )
 
 
+def totals_before(events: DataFrame, keys: Sequence[str], at: str, measures: Sequence[str],
+                  bucket_seconds: int = 86_400) -> DataFrame:
+    """Sums of ``measures`` over each key's events strictly before every moment that has one.
+
+    Returns a row per key and distinct ``at`` (a timestamp).  Sums run within
+    (key, time bucket) and are carried on from a table with one row per bucket,
+    so a key with very many events spreads over many tasks.
+    """
+    moments = events.groupBy(*keys, at).agg(*[F.sum(m).alias(m) for m in measures]).withColumn(
+        "__bucket", F.floor(F.unix_seconds(at) / F.lit(bucket_seconds)))
+    before = (Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*keys, "__bucket").orderBy(at).rowsBetween(*before)
+    outer = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(*before)
+    within = moments.select(*keys, at, "__bucket", *[F.sum(m).over(inner).alias(m) for m in measures])
+    carried = (moments.groupBy(*keys, "__bucket").agg(*[F.sum(m).alias(m) for m in measures])
+               .select(*keys, "__bucket", *[F.sum(m).over(outer).alias(f"__{m}") for m in measures]))
+    return within.join(carried, [*keys, "__bucket"]).select(
+        *keys, at, *[(F.coalesce(m, F.lit(0)) + F.coalesce(f"__{m}", F.lit(0))).alias(m) for m in measures])
+
+
 def _is_timestamp_like(df: DataFrame, name: str) -> bool:
     dtype = df.schema[name].dataType.typeName()
     return dtype in ("timestamp", "timestamp_ntz", "date")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.functions.columns import days_between, hours_between, weekday_name
@@ -121,6 +121,39 @@ def review_comment_terms(reviews: DataFrame) -> DataFrame:
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("reviews"))
 
 
+def open_orders_by_day(orders: DataFrame) -> DataFrame:
+    """Orders open, and open beyond their estimate, at the end of every calendar day (UTC).
+
+    Takes all rows that arrived for orders, undelivered ones included; an order that was ever canceled
+    or unavailable is left out.  Each order becomes at most four changes of a day's counts, so what is
+    summed over the calendar has one row per day.
+    """
+    dropped = F.max(F.lower(F.trim("order_status")).isin("canceled", "unavailable"))
+    dates = orders.where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.min(PURCHASED).alias("bought"), F.max(DELIVERED).alias("arrived"), F.max(ESTIMATED).alias("due"),
+        F.coalesce(dropped, F.lit(False)).alias("dropped"))
+    days = dates.where("bought IS NOT NULL AND NOT dropped").select(
+        F.to_date("bought").alias("opened"), F.to_date(F.when(F.col("arrived").isNotNull(), F.greatest("arrived", "bought"))).alias("closed"),
+        F.when(F.col("due").isNotNull(), F.to_date(F.greatest("due", "bought"))).alias("overdue"))
+    was_overdue = F.coalesce(F.col("overdue") < F.col("closed"), F.col("closed").isNull() & F.col("overdue").isNotNull())
+
+    def change(day, purchased, delivered, overdue):
+        return F.struct(day.alias("day"), F.lit(purchased).alias("purchased"), F.lit(delivered).alias("delivered"), overdue.alias("overdue"))
+
+    changes = days.select(F.inline(F.array(
+        change(F.col("opened"), 1, 0, F.lit(0)), change(F.col("closed"), 0, 1, -was_overdue.cast("int")),
+        change(F.when(was_overdue, F.col("overdue")), 0, 0, F.lit(1))))).where("day IS NOT NULL")
+    per_day = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("purchased", "delivered", "overdue")])
+    moved = F.when((F.col("purchased") > 0) | (F.col("delivered") > 0), F.col("day"))
+    span = per_day.agg(F.min(moved).alias("first"), F.max(moved).alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counts = calendar.join(per_day, "day", "left").fillna(0)
+    return counts.select(
+        "day", "purchased", "delivered", F.sum(F.col("purchased") - F.col("delivered")).over(so_far).alias("open_orders"),
+        F.sum("overdue").over(so_far).alias("overdue_orders"))
+
+
 # -- Reference SQL (DuckDB, over the landing views) ---------------------------
 
 _DAYS = "(epoch_us({a}) - epoch_us({b})) / 86400000000.0"
@@ -206,3 +239,16 @@ t AS (SELECT review_id, unnest(regexp_extract_all(lower(nfc_normalize(review_com
       FROM silver_order_reviews WHERE review_comment_message IS NOT NULL)
 SELECT term, count(*) AS occurrences, count(DISTINCT review_id) AS reviews FROM t GROUP BY term
 """
+
+OPEN_ORDERS_BY_DAY_SQL = """
+WITH o AS (SELECT min(order_purchase_timestamp) AS p, max(order_delivered_customer_date) AS d,
+                  max(order_estimated_delivery_date) AS e FROM landing_orders WHERE order_id IS NOT NULL GROUP BY order_id
+           HAVING p IS NOT NULL AND NOT coalesce(bool_or(lower(trim(order_status)) IN ('canceled', 'unavailable')), false)),
+     t AS (SELECT timezone('UTC', p) AS p, timezone('UTC', CASE WHEN d IS NOT NULL THEN greatest(p, d) END) AS c,
+                  timezone('UTC', e) AS e FROM o),
+     days AS (SELECT CAST(unnest(generate_series(date_trunc('day', min(p)), greatest(max(p), max(c)), INTERVAL 1 DAY)) AS DATE) AS day FROM t)
+SELECT day, count(*) FILTER (WHERE CAST(p AS DATE) = day) AS purchased, count(*) FILTER (WHERE CAST(c AS DATE) = day) AS delivered,
+       count(*) FILTER (WHERE p < day + 1 AND coalesce(c >= day + 1, true)) AS open_orders,
+       count(*) FILTER (WHERE p < day + 1 AND coalesce(c >= day + 1, true) AND e < day + 1) AS overdue_orders
+FROM days, t GROUP BY day
+"""

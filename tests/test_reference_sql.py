@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from starflow import jobs
-from starflow.plans import bronze, buyers, delivery, integrity, payments, places, sales
+from starflow.plans import bronze, buyers, delivery, integrity, payments, places, sales, sellers
 from starflow.streaming import refresh
 from tests.compare import diff_rows, duck, spark_rows
 
@@ -54,6 +54,10 @@ CASES = {
     "seller_customer_distance": (jobs.seller_customer_distance, places.SELLER_CUSTOMER_DISTANCE_SQL),
     "city_spelling_variants": (jobs.city_spelling_variants, places.CITY_SPELLING_VARIANTS_SQL),
     "person_current_city": (jobs.person_current_city, places.PERSON_CURRENT_CITY_SQL),
+    "seller_record_at_purchase": (jobs.seller_record_at_purchase, sellers.SELLER_RECORD_AT_PURCHASE_SQL),
+    "seller_repeat_buyers": (jobs.seller_repeat_buyers, sellers.SELLER_REPEAT_BUYERS_SQL),
+    "open_orders_by_day": (jobs.open_orders_by_day, delivery.OPEN_ORDERS_BY_DAY_SQL),
+    "payment_allocation": (jobs.payment_allocation, payments.PAYMENT_ALLOCATION_SQL),
     "events_first_per_user": (jobs.events_first_per_user, jobs.EVENTS_FIRST_PER_USER_SQL),
     "events_latest_per_user": (jobs.events_latest_per_user, jobs.EVENTS_LATEST_PER_USER_SQL),
     "events_history_per_user": (jobs.events_history_per_user, jobs.EVENTS_HISTORY_PER_USER_SQL),

@@ -260,3 +260,34 @@ def test_corrections_that_arrive_before_the_next_layer_runs_win(spark, sf0001, m
     refresh.run()
     assert [r.price for r in refresh.gold_table("fact_sales").read().collect()] == [5.0]
     assert [r.geolocation_lat for r in refresh.silver_table("geolocation").read().collect()] == [-3.0]
+
+
+def test_payment_feed_is_appended_once_across_a_restart(spark, sf0001):
+    from starflow import jobs
+    from starflow.streaming.feed import append_payments
+
+    root, feed = _scratch(spark, "feed"), read_landing(spark, sf0001, "payment_feed")
+    for first in (True, False):
+        _split(feed, first).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+        for _ in range(2):
+            table = append_payments(spark, f"{root}/feed", f"{root}/payments", f"{root}/checkpoint")
+    expected = jobs.payments_contract(spark, sf0001).drop("ingest_at")
+    assert table.select(F.count_distinct("ingest_at")).first()[0] == 2
+    assert diff_rows(spark_rows(table.drop("ingest_at")), spark_rows(expected)) == []
+
+
+def test_gold_variants_stream_and_carry_their_tags(spark, sf0001):
+    entities, names = ("customers", "sellers", "geolocation"), ("dim_customer_tracked", "dim_seller_tracked")
+    lake = Lake(_scratch(spark, "variants"))
+    refresh = Refresh(spark, {e: landing_glob(sf0001, e) for e in entities}, lake, buckets=2, entities=entities, gold_tables=names)
+    refresh.run()
+    batch = BatchWarehouse(spark, sf0001)
+    times = ("ingest_at", "valid_from", "valid_to")
+    for name in names:
+        expected = batch.gold(name).drop(*times)
+        assert diff_rows(spark_rows(refresh.gold_table(name).read().select(expected.columns)), spark_rows(expected)) == []
+    refresh.register()
+    for table, layer in (("bronze.sellers", "bronze"), ("silver.sellers", "silver"), ("gold.dim_seller_tracked", "gold")):
+        tags = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+        assert tags["quality"] == layer
+    assert spark.catalog.getTable("gold.dim_seller_tracked").description == "Seller dimension with every version"
