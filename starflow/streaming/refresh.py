@@ -30,6 +30,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -321,24 +322,19 @@ class Refresh:
                     for e in self.entities}
         declared |= {f"silver.{bronze_layer.TABLE_NAMES[e]}": (f"{silver_layer.SILVER[e].ddl}, {BUCKET} INT", BUCKET)
                      for e in self.entities}
+        tables = []
         for layer, name, path in self.table_paths():
-            if not path_exists(self.spark, path):
-                continue
             comment = gold_layer.spec(name.split(".", 1)[1]).comment if layer == "gold" else ""
-            if name in declared:
-                columns, partition = declared[name]
-                register_table(self.spark, name, path, {"quality": layer}, comment,
-                               columns=columns, partitioned_by=(partition,))
-            else:
-                register_table(self.spark, name, path, {"quality": layer}, comment)
+            columns, partition = declared.get(name, (None, None))
+            tables.append((name, path, {"quality": layer}, comment, columns, (partition,) if partition else ()))
         for e in self.entities:
             table = bronze_layer.TABLE_NAMES[e]
             for kind, path in (("rejected", self.lake.rejected(e)), ("metrics", self.lake.metrics(e))):
-                if path_exists(self.spark, path):
-                    register_table(self.spark, f"quality.{kind}_{table}", path,
-                                   {"quality": "bronze"}, f"Bronze {kind} rows of {table}",
-                                   columns=QUALITY_DDL[kind] + f", {BATCH} BIGINT",
-                                   partitioned_by=(BATCH,))
+                tables.append((f"quality.{kind}_{table}", path, {"quality": "bronze"}, f"Bronze {kind} rows of {table}",
+                               QUALITY_DDL[kind] + f", {BATCH} BIGINT", (BATCH,)))
+        # Each registration waits for the catalog and a folder listing, so several run at a time.
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(lambda t: path_exists(self.spark, t[1]) and register_table(self.spark, *t), tables))
 
     def _quality_frames(self, kind: str) -> list[DataFrame]:
         paths = [self.lake.rejected(e) if kind == "rejected" else self.lake.metrics(e)
