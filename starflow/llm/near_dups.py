@@ -12,8 +12,9 @@ so no link between two components is lost.
 
 After the first round, mostly texts just short of similar are left.  Members and
 offers then meet in blocks, where each set's parity bits (is the number of its
-shingles in this bucket odd?) bound the difference of two sets from below: only
-pairs within the bound become rows.
+shingles in this bucket odd?) bound the difference of two sets from below.  The
+sketches of pairs within the bound are compared there too, so that only likely
+pairs become rows.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ LIST_BLOCK = 256
 SETS = ("row long, doc_id long, n_shingles long, digest binary, sketch array<long>, parity binary, "
         "shingles binary")
 LINKS = "a long, b long"
+#: From here on numbers fill up the sketches of small sets; hashes are below.
+FILLER = (1 << 63) - 4 * SKETCH
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -81,21 +84,40 @@ def parity(values: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
-def _within_reach(blocks: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a member and an offer, not connected yet, that their parity bits allow to be similar.
+def _alike(one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sketches let the sketch of their sets' union expect enough similarity.
 
-    Two sets differ in at least as many shingles as parity bits; with ``percent`` of their union in
-    common they differ in at most (100 - percent) / (100 + percent) of their joint size.
+    Each row holds a set's smallest hashes, filled up with numbers that occur in no other row of the
+    pair.  A hash that both have stands twice in the sorted pair.
     """
+    both = np.sort(np.concatenate([one, two], 1), 1)
+    twice = both[:, 1:] == both[:, :-1]
+    place = np.arange(twice.shape[1]) - np.cumsum(twice, 1) + twice
+    shared = np.count_nonzero(twice & (place < SKETCH), 1)
+    real = np.count_nonzero(both < FILLER, 1) - np.count_nonzero(twice, 1)
+    return (shared >= NEEDED) | (100 * shared >= percent * np.minimum(real, SKETCH))
 
-    def columns(rows: pa.Array) -> list[np.ndarray]:
+
+def _likely(blocks: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a member and an offer, not connected yet, whose sketches say that they may be similar.
+
+    Parity bits are compared first: two sets differ in at least as many shingles as bits, and with
+    ``percent`` of their union in common in at most (100 - percent) / (100 + percent) of their joint size.
+    """
+
+    def columns(rows: pa.Array, side: int) -> list[np.ndarray]:
         numbers = [rows.field(c).to_numpy(zero_copy_only=False) for c in ("node", "n", "component")]
-        return [*numbers, np.frombuffer(b"".join(rows.field("parity").to_pylist()), np.uint64).reshape(len(rows), -1)]
+        bits = np.frombuffer(b"".join(rows.field("parity").to_pylist()), np.uint64).reshape(len(rows), -1)
+        hashes = rows.field("sketch")
+        sizes = np.diff(hashes.offsets.to_numpy())
+        sketch = np.tile(FILLER + 2 * np.arange(SKETCH) + side, (len(rows), 1))
+        sketch[np.arange(SKETCH) < sizes[:, None]] = hashes.flatten().to_numpy()
+        return [*numbers, bits, sketch]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members, offers in zip(batch["members"], batch["offers"], strict=True):
-                (x, n_x, in_x, bits_x), (y, n_y, in_y, bits_y) = columns(members.values), columns(offers.values)
+                (x, n_x, in_x, bits_x, all_x), (y, n_y, in_y, bits_y, all_y) = columns(members.values, 0), columns(offers.values, 1)
                 apart = np.zeros((len(x), len(y)), np.int64)
                 for i in range(bits_x.shape[1]):
                     apart += np.bitwise_count(bits_x[:, i, None] ^ bits_y[:, i])
@@ -103,7 +125,10 @@ def _within_reach(blocks: DataFrame, percent: int) -> DataFrame:
                     (apart * (100 + percent) <= (n_x[:, None] + n_y) * (100 - percent))
                     & (np.minimum(n_x[:, None], n_y) * 100 >= np.maximum(n_x[:, None], n_y) * percent)
                     & (in_x[:, None] != in_y))
-                yield b.record(LINKS, [x[one], y[two]])
+                for at in range(0, len(one), 10_000):
+                    i, j = one[at:at + 10_000], two[at:at + 10_000]
+                    fits = _alike(all_x[i], all_y[j], percent)
+                    yield b.record(LINKS, [x[i[fits]], y[j[fits]]])
 
     return blocks.select("members", "offers").mapInArrow(run, LINKS)
 
@@ -197,19 +222,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             pairs = lists.join(hubs, "value").where(
                 (F.col("component") != F.col("component_b"))
                 & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)).select(F.col("node").alias("a"), "b")
+            union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
+            shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
+            sketches = [nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
+            pairs = pairs.distinct().join(sketches[0], "a").join(sketches[1], "b").where(
+                (shared >= NEEDED) | (100 * shared >= percent * F.size(union)))
         else:
             members, offer_blocks = (
-                rows.join(nodes.select("node", "parity"), "node")
+                rows.join(nodes.select("node", "parity", "sketch"), "node")
                 .groupBy("value", F.pmod(F.xxhash64("node"), "blocks").alias("part"))
-                .agg(F.collect_list(F.struct("node", "n", "component", "parity")).alias(name)).drop("part")
+                .agg(F.collect_list(F.struct("node", "n", "component", "parity", "sketch")).alias(name)).drop("part")
                 for rows, name in ((lists, "members"), (offered, "offers")))
-            pairs = _within_reach(members.join(offer_blocks, "value"), percent)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
-        shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-        sketches = [nodes.select(F.col("node").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
-        likely = b.stored(pairs.join(sketches[0], "a").join(sketches[1], "b").where(
-            (shared >= NEEDED) | (100 * shared >= percent * F.size(union))).select("a", "b"), "likely")
+            pairs = _likely(members.join(offer_blocks, "value"), percent)
+        likely = b.stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "likely")
         asked = b.stored(likely.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "asked")
         whole = b.stored(sets.select("row", "shingles").join(asked, "row"), "compared-sets")
         found = b.stored(_confirmed(
