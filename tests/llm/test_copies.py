@@ -16,7 +16,7 @@ def test_a_family_of_copies_larger_than_a_list_block(spark):
     texts = []
     for n in range(400):
         copy = base[:]
-        for _ in range(rng.choice([0, 1, 3, 6, 9, 12])):
+        for _ in range(rng.choice([0, 2, 5, 8, 11, 16, 22])):
             copy[rng.randrange(90)] = f"new{rng.randrange(40)}"
         texts.append(" ".join(copy))
     sets = [{(a, z) for a, z in zip(t.split(), t.split()[1:])} for t in texts]
