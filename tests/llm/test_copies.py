@@ -34,7 +34,7 @@ def test_a_family_of_copies_larger_than_a_list_block(spark):
                 one, two = sorted((root(i), root(j)))
                 label[two] = one
     want = {i: root(i) for i in range(len(sets))}
-    assert 1 < len(set(want.values())) < 200
+    assert 100 < len(set(want.values())) < 300
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     assert {r.doc_id: r.component_id for r in near_duplicates(docs, words=2).collect()} == want
 
