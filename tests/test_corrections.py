@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starflow.plans.privacy import inactive_customers
 from starflow.session import require_checkpoint_dir
 from starflow.sources.landing import landing_schema
+from starflow.streaming.audit import delivery_changes, load_audit
 from starflow.streaming.corrections import erase_buyers, repair_lookups, withdraw
 from starflow.streaming.refresh import Lake, Refresh, landing_glob
 from starflow.streaming.tables import BATCH, BUCKET, KeyedTable
@@ -185,3 +186,22 @@ def test_merges_read_only_the_new_delivery_of_the_log(spark, monkeypatch):
     rows = table.read().where("k = 1").orderBy("ts").select("v", "valid_to", "is_current").collect()
     assert rows == [("10", 1, False), ("11", 2, False), ("1-again", 3, False), ("13", None, True)]
 
+
+
+def test_deliveries_are_accounted_for_and_their_changes_known(small_lake):
+    lake = small_lake(("order_items", "orders", "payments", "products"), ("fact_sales",))
+    lake.deliver(order_items=[line("a", 10.0), line("b", 20.0), line("b", 20.0), line("c", -1.0)], orders=[order("a")])
+    lake.deliver(order_items=[line("a", 10.0), line("b", 25.0), line("d", 5.0)])
+    lake.run()
+    counts = {(r.table_name, r.delivery): tuple(r)[2:] for r in load_audit(lake).collect()}
+    assert len(counts) == 8
+    assert counts["landing_order_items", 1] == (4, 3, 1, 2, 0) and counts["landing_order_items", 2] == (3, 3, 0, 1, 2)
+    assert counts["landing_orders", 1] == (1, 1, 0, 1, 0) and counts["landing_orders", 2] == (0, 0, 0, 0, 0)
+
+    table = lake.gold_table("fact_sales")
+    changes = {r.order_id: r for r in delivery_changes(table, 1).collect()}
+    assert {k: (r.change, r.old and r.old.price, r.new.price) for k, r in changes.items()} == {
+        "b": ("changed", 20.0, 25.0), "d": ("added", None, 5.0)}
+    now = {r.order_id: r.asDict() for r in table.read().collect()}
+    assert all(now[k] == r.new.asDict() for k, r in changes.items())
+    assert delivery_changes(table, 2).count() == 0
