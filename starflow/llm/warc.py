@@ -98,21 +98,17 @@ class _Candidate:
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every candidate record of each file; a file's parts come in order, in one task."""
-    magic, file, at, still = MAGIC.encode(), None, 0, []
+    magic, file, at, due, current = MAGIC.encode(), None, 0, 0, None
     for batch in batches:
         out = []
         for name, part in zip(batch["file"].to_pylist(), batch["value"], strict=True):
             data = part.as_py()
             if name != file:
-                file, at, still = name, len(data), []
+                file, at, due, current = name, len(data), 0, None
                 continue
-            waiting = []
-            for candidate in still:
-                if candidate.feed(magic) or candidate.feed(data):
-                    out.append(candidate.result())
-                else:
-                    waiting.append(candidate)
-            still = waiting
+            if current and (current.feed(magic) or current.feed(data)):
+                out.append(current.result())
+                current = None
             header, gap, rest = data.partition(GAP.encode())
             if gap:
                 try:
@@ -120,10 +116,15 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 except (KeyError, ValueError):
                     candidate = None  # text in a payload that only begins like a record
                 if candidate and candidate.length >= 0:
-                    if candidate.feed(rest):
-                        out.append(candidate.result())
+                    if at != due:
+                        # No record that ended so far leads here: the offsets do, its bytes needn't be read.
+                        out.append([*candidate.row, None, None])
                     else:
-                        still.append(candidate)
+                        due = candidate.next
+                        if candidate.feed(rest):
+                            out.append(candidate.result())
+                        else:
+                            current = candidate
             at += len(magic) + len(data)
         yield record(LINKS, list(zip(*out, strict=True)) or [[]] * 9)
 
