@@ -29,8 +29,27 @@ NOTICES = {
 }
 
 
-def templates(spark: SparkSession, notices: dict[str, str] = NOTICES) -> DataFrame:
-    return spark.createDataFrame(list(notices.items()), "license string, text string")
+#: Titles, as licence texts and headers give them.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "CC-BY-4.0": "Creative Commons Attribution 4.0 International License",
+    "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC0-1.0": "Creative Commons CC0 1.0 Universal",
+    "GPL-3.0": "GNU General Public License version 3",
+    "LGPL-3.0": "GNU Lesser General Public License version 3",
+    "MIT": "MIT License",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+#: Lines that name a licence by its title or SPDX identifier.
+LINES = ("{title}", "Licensed under the {title}", "This file is licensed under the terms of the {title}, see the LICENSE file",
+         "SPDX-License-Identifier: {license}")
+
+
+def templates(spark: SparkSession, notices: dict[str, str] = NOTICES, titles: dict[str, str] = TITLES) -> DataFrame:
+    """Several templates per licence (``license``, ``text``): its notice, and each usual line with its title."""
+    rows = [*notices.items(), *((k, line.format(license=k, title=title)) for k, title in titles.items() for line in LINES)]
+    return spark.createDataFrame(rows, "license string, text string")
 
 
 def _terms(texts: DataFrame, key: str) -> DataFrame:
@@ -42,16 +61,18 @@ def _terms(texts: DataFrame, key: str) -> DataFrame:
 def matches(texts: DataFrame, known: DataFrame) -> DataFrame:
     """The best template of each distinct ``text``: ``text_key``, ``license``, ``cosine``."""
     count = F.lit(float(known.count()))
-    found = _terms(known, "license")
+    known = known.withColumn("template", F.xxhash64("license", "text"))
+    found = _terms(known, "template")
     rarity = found.groupBy("term").agg((F.log((1 + count) / (1 + F.count("*"))) + 1).alias("idf"))
     weights = found.join(rarity, "term").withColumn("weight", F.col("uses") * F.col("idf"))
-    norms = weights.groupBy("license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_norm"))
+    norms = weights.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_norm")).join(
+        known.select("template", "license").distinct(), "template")
     own = _terms(texts, "text_key").join(F.broadcast(rarity), "term", "left").withColumn(
         "own_weight", F.col("uses") * F.coalesce("idf", F.log(1 + count) + 1)).select("text_key", "term", "own_weight")
     norm = own.groupBy("text_key").agg(F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("norm"))
-    dots = own.join(F.broadcast(weights.select("license", "term", "weight")), "term").groupBy("text_key", "license").agg(
+    dots = own.join(F.broadcast(weights.select("template", "term", "weight")), "term").groupBy("text_key", "template").agg(
         F.sum(F.col("own_weight") * F.col("weight")).alias("dot"))
-    scored = dots.join(F.broadcast(norms), "license").join(norm, "text_key").withColumn(
+    scored = dots.join(F.broadcast(norms), "template").join(norm, "text_key").withColumn(
         "cosine", F.col("dot") / (F.col("norm") * F.col("template_norm")))
     best = scored.groupBy("text_key").agg(F.max(F.struct("cosine", "license")).alias("best"))
     return best.select("text_key", "best.license", "best.cosine").where(F.col("cosine") >= LEAST_COSINE)
