@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +25,25 @@ from starflow.llm.blocks import record, stored
 PIECES = "row long, doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 GROUP_ROWS = 20_000
-BREADTH = 32
-ROUNDS = 100
 END_ID = 1
 
 
 class Memo(dict):
-    """What ``make`` gives for each word; starts afresh when it holds ``most`` words."""
+    """What ``make`` gives for each word; starts afresh when words and values take ``most`` bytes."""
 
-    def __init__(self, make: Callable[[bytes], bytes], most: int = 1 << 19):
+    def __init__(self, make: Callable[[bytes], bytes], most: int = 1 << 27):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.held = make, most, 0
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.most:
+        value = self.make(word)
+        size = getsizeof(word) + getsizeof(value) + 100  # with its place in the dictionary
+        if self.held + size > self.most:
             self.clear()
-        value = self[word] = self.make(word)
+            self.held = 0
+        if size <= self.most:
+            self[word] = value
+            self.held += size
         return value
 
 
@@ -102,51 +106,63 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Empty bins by moves and exchanges that raise the sum of squared fills.
 
-    Contents go from less to more filled bins.  Each round tries the :data:`BREADTH` least filled
-    ones with as many of the fullest that have room; the search ends when none of them improves,
-    when the bins are as few as their contents allow, or after :data:`ROUNDS` rounds.
+    The least filled bins give first, each to the best partner among all others.  The search ends
+    when no bin finds one, or when the bins are as few as their contents allow.
     """
-    bins = [list(x) for x in bins]
-    fill = [sum(lengths[i] for i in x) for x in bins]
-    needed = -(-sum(fill) // capacity)
-    for _ in range(ROUNDS):
-        partly = sorted((i for i in range(len(bins)) if 0 < fill[i] < capacity), key=fill.__getitem__)
-        if sum(f > 0 for f in fill) <= needed:
-            break
+    sizes = np.array(lengths, np.int64)
+    home = np.zeros(len(sizes), np.int64)
+    for number, items in enumerate(bins):
+        home[items] = number
+    fill = np.bincount(home, sizes, len(bins)).astype(np.int64)
+    needed, better = -(-int(fill.sum()) // capacity), True
+    while better:
         better = False
-        for source in partly[:BREADTH]:
-            for target in partly[: -BREADTH - 1: -1]:
-                while source != target and 0 < fill[source] <= fill[target] < capacity and (
-                        found := _exchange(bins[source], bins[target], lengths, capacity - fill[target])):
-                    out, back = found
-                    gain = sum(lengths[i] for i in out) - sum(lengths[i] for i in back)
-                    bins[source] = [i for i in bins[source] if i not in out] + back
-                    bins[target] = [i for i in bins[target] if i not in back] + out
-                    fill[source] -= gain
-                    fill[target] += gain
-                    better = True
-        if not better:
-            break
-    return [x for x in bins if x]
-
-
-def _exchange(source: list[int], target: list[int], lengths: list[int], room: int) -> tuple[list[int], list[int]] | None:
-    """What to take from ``source`` and give back from ``target`` to fill most of its room."""
-    give = sorted(source, key=lengths.__getitem__)
-    sizes = np.array([lengths[i] for i in give])
-    at = int(np.searchsorted(sizes, room, side="right")) - 1
-    best, choice = (int(sizes[at]), ([give[at]], [])) if at >= 0 else (0, None)
-    for back in target:
-        most = room + lengths[back]
-        at = int(np.searchsorted(sizes, most, side="right")) - 1
-        if at >= 0 and sizes[at] - lengths[back] > best:
-            best, choice = int(sizes[at]) - lengths[back], ([give[at]], [back])
-        # Two for one: with each first document, the longest second one that still fits.
-        second = np.minimum(np.searchsorted(sizes, most - sizes, side="right") - 1, np.arange(len(sizes)) - 1)
-        pairs = np.where(second >= 0, sizes + sizes[second], 0)
-        if len(pairs) and (first := int(pairs.argmax())) and pairs[first] - lengths[back] > best:
-            best, choice = int(pairs[first]) - lengths[back], ([give[first], give[second[first]]], [back])
-    return choice
+        for source in np.argsort(fill, kind="stable"):
+            while 0 < fill[source] < capacity and np.count_nonzero(fill) > needed and (
+                    found := _exchange(int(source), home, sizes, fill, capacity)):
+                target, out, back = found
+                home[out], home[back] = target, source
+                gain = int(sizes[out].sum() - sizes[back].sum())
+                fill[source] -= gain
+                fill[target] += gain
+                better = True
+    order = np.argsort(home, kind="stable")
+    return [x.tolist() for x in np.split(order, np.cumsum(np.bincount(home, minlength=len(bins)))[:-1]) if len(x)]
+
+
+def _exchange(source: int, home: np.ndarray, sizes: np.ndarray, fill: np.ndarray,
+              capacity: int) -> tuple[int, list[int], list[int]] | None:
+    """The partner, what it takes from ``source`` and what it gives back to raise squared fills most.
+
+    One or two items leave; for each item that may come back, or none, the longest that fit are best.
+    A bin has few distinct lengths, as these add up to its capacity at most.
+    """
+    own = np.flatnonzero(home == source)
+    length, first, count = np.unique(sizes[own], return_index=True, return_counts=True)
+    one, two = np.triu_indices(len(length))
+    real = (one != two) | (count[one] > 1)
+    one, two = one[real], two[real]
+    sums = np.concatenate([length, length[one] + length[two]])
+    order = np.argsort(sums, kind="stable")
+    sums = sums[order]
+    partners = np.flatnonzero((fill > 0) & (fill < capacity) & (np.arange(len(fill)) != source))
+    is_partner = np.zeros(len(fill), bool)
+    is_partner[partners] = True
+    items = np.flatnonzero(is_partner[home])
+    target = np.concatenate([partners, home[items]])
+    back = np.concatenate([np.zeros(len(partners), np.int64), sizes[items]])
+    at = np.searchsorted(sums, capacity - fill[target] + back, side="right") - 1
+    gain = np.where(at >= 0, sums[at] - back, 0)
+    raised = np.where(gain > 0, gain * (fill[target] - fill[source] + gain), 0)
+    if not len(raised) or raised[best := int(raised.argmax())] <= 0:
+        return None
+    pick = int(order[at[best]])
+    if pick < len(length):
+        out = [own[first[pick]]]
+    else:
+        i, j = one[pick - len(length)], two[pick - len(length)]
+        out = [own[first[i]], own[first[j]] if i != j else own[np.flatnonzero(sizes[own] == length[i])[1]]]
+    return int(target[best]), out, [] if best < len(partners) else [items[best - len(partners)]]
 
 
 def pack_documents(docs: DataFrame, capacity: int = 4096, tokenizer: str | None = None) -> DataFrame:

@@ -118,7 +118,13 @@ class Transducer:
             text = re.sub(" +", " ", text).strip(" ")
         if self.prefix and text:
             text = " " + text
-        return b"".join(map(self.known.__getitem__, self.stretches(text)))
+        data = b"".join(map(self.known.__getitem__, self.stretches(text)))
+        if self.bytes:
+            return data
+        # Neighbouring characters without a piece are one unknown piece.
+        ids = np.frombuffer(data, "<u4")
+        same = (ids == self.unknown) & (np.concatenate([[self.unknown + 1], ids[:-1]]) == self.unknown)
+        return ids[~same].tobytes()
 
     def decode(self, ids: bytes) -> str:
         data = b"".join(map(self.written.__getitem__, np.frombuffer(ids, "<u4").tolist()))

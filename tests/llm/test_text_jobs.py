@@ -54,7 +54,7 @@ def test_sentencepiece_equals_library(spark, docs, rows):
 
 
 def test_unigram_model_takes_the_best_path():
-    from sentencepiece import sentencepiece_model_pb2
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
     model = sentencepiece_model_pb2.ModelProto()
     model.trainer_spec.model_type = 1
@@ -64,6 +64,9 @@ def test_unigram_model_takes_the_best_path():
     assert compiled.shortest_path(" ab") == [3]
     assert compiled.shortest_path(" abab") == [3, 5]
     assert compiled.shortest_path("zb") == [0, 2]
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    for text in ("a zzz b", "zz zz", "b\t\t\nb", "azbz z"):
+        assert np.frombuffer(compiled.encode(text), "<u4").tolist() == library.encode(text), text
 
 
 def test_near_duplicates_match_all_pairs(docs, rows):
@@ -163,6 +166,25 @@ def test_exchanges_empty_a_sequence():
     assert all(sum(lengths[i] for i in x) <= 10 for x in bins)
 
 
+def test_search_packs_tighter_than_best_fit():
+    rng = random.Random(1)
+    lengths = [rng.randint(1000, 2000) for _ in range(600)]
+    start = packing.best_fit(lengths, 4096)
+    bins = packing.improve(start, lengths, 4096)
+    assert len(start) == 245 and len(bins) <= 236
+    assert sorted(sum(bins, [])) == list(range(600)) and all(sum(lengths[i] for i in x) <= 4096 for x in bins)
+    # Two equal lengths may leave together, and a full or single bin needs no partner.
+    assert packing.improve([[0], [1, 2, 3]], [7, 2, 2, 1], 10) == [[0], [1, 2, 3]]
+    assert packing.improve([[0]], [10], 10) == [[0]] and packing.improve([], [], 10) == []
+
+
+def test_memo_is_bounded_by_bytes():
+    memo = packing.Memo(lambda word: word * 2, most=2000)
+    for i in range(100):
+        assert memo[b"%d" % i] == b"%d%d" % (i, i) and memo.held <= 2000
+    assert memo[b"x" * 3000] == b"x" * 6000 and b"x" * 3000 not in memo
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(3000, 70))
