@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflow.operators.quality import expect_all_or_drop, rejected_rows, rule_metrics
+from starflow.operators.quality import Rules, expect_all_or_drop, rejected_rows, rule_metrics
 from starflow.plans.rules import BRONZE_RULES
 from starflow.sources.landing import ENTITIES, landing_table_name
 
@@ -36,19 +36,19 @@ def stamp(df: DataFrame, clock: Column | None = None, name: str = "ingest_at") -
     return df.withColumn(name, clock if clock is not None else F.current_timestamp())
 
 
-def bronze(df: DataFrame, entity: str, clock: Column | None = None) -> DataFrame:
+def bronze(df: DataFrame, entity: str, clock: Column | None = None, rules: Rules | None = None) -> DataFrame:
     """Landing rows of ``entity`` that pass every rule, stamped with ``ingest_at``."""
-    return stamp(expect_all_or_drop(df, BRONZE_RULES[entity]), clock)
+    return stamp(expect_all_or_drop(df, BRONZE_RULES[entity] if rules is None else rules), clock)
 
 
-def bronze_metrics(df: DataFrame, entity: str) -> DataFrame:
+def bronze_metrics(df: DataFrame, entity: str, rules: Rules | None = None) -> DataFrame:
     """Per-rule passed and failed counts of one landing table (or delivery)."""
-    return rule_metrics(df, BRONZE_RULES[entity], landing_table_name(entity))
+    return rule_metrics(df, BRONZE_RULES[entity] if rules is None else rules, landing_table_name(entity))
 
 
-def bronze_rejects(df: DataFrame, entity: str) -> DataFrame:
+def bronze_rejects(df: DataFrame, entity: str, rules: Rules | None = None) -> DataFrame:
     """Landing rows that bronze drops, with the names of all the rules they broke."""
-    return rejected_rows(df, BRONZE_RULES[entity], landing_table_name(entity))
+    return rejected_rows(df, BRONZE_RULES[entity] if rules is None else rules, landing_table_name(entity))
 
 
 def all_metrics(landing) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starflow.operators.quality import RECORD_FORMAT
 from starflow.sources.landing import landing_schema
+from starflow.sources.layouts import UNREADABLE
 
-PERSONAL = ("customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_email")
+PERSONAL = ("customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_email", UNREADABLE)
 
 # Marks stored rows whose personal data was erased.
 ERASED = "_erased"

@@ -2,6 +2,7 @@
 
 * :func:`withdraw` takes back one delivery of a table;
 * :func:`repair_lookups` completes gold rows whose lookup rows came late or changed;
+* :func:`readmit` takes rows out of quarantine that pass relaxed rules;
 * :func:`erase_buyers` removes the personal data of inactive buyers for good.
 
 All of them may be repeated, also after they were stopped half-way.  Run them
@@ -15,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starflow.operators.quality import RECORD_FORMAT, all_rules_pass, failed_rule_names
 from starflow.plans import gold as gold_layer
 from starflow.plans.privacy import (
     ERASED, erase_customers, erase_records, inactive_customers, person_hash)
@@ -96,6 +98,39 @@ def _changes(refresh: Refresh, entity: str, key: str, since) -> DataFrame:
     return reduce(DataFrame.unionByName, found).groupBy("_key").agg(F.max("_changed").alias("_changed"))
 
 
+def readmit(refresh: Refresh, entity: str) -> None:
+    """Judge the quarantine of ``entity`` by the rules that ``refresh`` has now, and admit what passes.
+
+    Admitted rows join the delivery that brought them, with its arrival time, so they never replace
+    rows of later deliveries.  They flow through silver and gold, and rows that looked for them there
+    are completed.  Per-rule counts stay as they were on arrival.
+    """
+    schema, rules = refresh.landed_schema(entity), refresh.rules[entity]
+    held = refresh.quarantine(entity)
+    judged = held.withColumn("_row", F.from_json("record", schema, RECORD_FORMAT)).select(*held.columns, "_row.*")
+    admitted = judged.where(all_rules_pass(rules))
+    deliveries = [r[0] for r in admitted.select(BATCH).distinct().collect()]
+    if deliveries:
+        here = F.col(BATCH).isin(*deliveries)
+        stored = refresh.bronze_rows(entity)
+        # Equal rows of a delivery are judged alike, so bronze has an admitted row already only if an
+        # earlier run stopped before it left the quarantine.
+        record = F.to_json(F.struct(*schema.names), RECORD_FORMAT)
+        again = admitted.select(BATCH, record.alias("_record")).distinct()
+        others = stored.where(here).withColumn("_record", record).join(again, [BATCH, "_record"], "left_anti")
+        columns = [c for c in stored.columns if c != ERASED or entity == "customers"]
+        replace_partitions(refresh.spark, refresh.lake.bronze(entity),
+                           others.select(columns).unionByName(admitted.select(columns)), (BATCH,))
+        left = judged.where(here & ~all_rules_pass(rules)).withColumn("failed_rules", failed_rule_names(rules))
+        path = refresh.lake.rejected(entity)
+        emptied = set(deliveries) - {r[0] for r in left.select(BATCH).distinct().collect()}
+        replace_partitions(refresh.spark, path, left.select(held.columns), (BATCH,))
+        for delivery in emptied:
+            clear_partition(refresh.spark, f"{path}/{BATCH}={delivery}")
+    refresh.run(("silver", "gold"))
+    repair_lookups(refresh)
+
+
 def erase_buyers(refresh: Refresh, days: int = 730) -> None:
     """Erase the personal data of all buyers whose latest purchase is over ``days`` older than the lake's.
 

@@ -28,6 +28,7 @@ replaces itself there; :mod:`starflow.streaming.corrections` builds on that.
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -42,12 +43,14 @@ from pyspark.sql.types import StructType
 from starflow.plans import bronze as bronze_layer
 from starflow.plans import gold as gold_layer
 from starflow.plans import silver as silver_layer
+from starflow.plans.rules import BRONZE_RULES
 from starflow.session import require_checkpoint_dir
 from starflow.sources.landing import ENTITIES, LANDING_DDL, landing_schema, stream_landing
+from starflow.sources.layouts import CHANGES_DDL, UNREADABLE, column_changes, layouts, read_as, stream_files
 from starflow.sources.tables import (
     finish_replacement, make_folder, partition_values, path_exists, register_table)
 from starflow.operators.keyed import latest_per_key
-from starflow.operators.quality import RECORD_FORMAT
+from starflow.operators.quality import RECORD_FORMAT, Rules
 from starflow.plans.privacy import ERASED, ERASED_CUSTOMERS_DDL, erase_customers, erase_records
 from starflow.streaming import live
 from starflow.streaming.tables import BATCH, BUCKET, KeyedTable
@@ -89,6 +92,10 @@ class Lake:
     def metrics(self, entity: str) -> str:
         return f"{self.root}/quality/metrics/{bronze_layer.TABLE_NAMES[entity]}"
 
+    def columns(self, entity: str) -> str:
+        """New, missing and retyped columns of each delivery."""
+        return f"{self.root}/quality/columns/{bronze_layer.TABLE_NAMES[entity]}"
+
     def withdrawn(self, entity: str) -> str:
         """Keys of withdrawn deliveries."""
         return f"{self.root}/corrections/withdrawn/{bronze_layer.TABLE_NAMES[entity]}"
@@ -121,6 +128,10 @@ class Refresh:
     # Bound on landing files per micro-batch (None: all new files in one batch,
     # so one delivery shares one ingest_at).  Set it for large backfills.
     max_files_per_trigger: int | None = None
+    # Quality rules of each bronze table; after relaxing one, see ``readmit``.
+    rules: Mapping[str, Rules] = field(default_factory=lambda: BRONZE_RULES)
+    # Tables whose deliveries may bring other columns than declared.
+    changing: tuple[str, ...] = ()
     _active: list[StreamingQuery] = field(default_factory=list)
     _stopped: threading.Event = field(default_factory=threading.Event)
 
@@ -141,18 +152,24 @@ class Refresh:
         return f"{layer}_{table}@{self.lake.root.rstrip('/').rsplit('/', 1)[-1]}"
 
     def _start_bronze(self, entity: str) -> StreamingQuery:
-        src = stream_landing(self.spark, self.landing[entity], entity, self.max_files_per_trigger)
+        stream = stream_files if entity in self.changing else stream_landing
+        src = stream(self.spark, self.landing[entity], entity, self.max_files_per_trigger)
         for path in self.landed_paths(entity):
             make_folder(self.spark, path)
+        rules = self.rules[entity]
 
         def land(batch: DataFrame, batch_id: int) -> None:
+            if entity in self.changing:
+                batch = self._adapted(entity, batch, batch_id)
+            # Kept and rejected rows of a delivery share its arrival time.
+            clock = F.timestamp_micros(F.lit(time.time_ns() // 1000))
             # Several outputs from one read of the delivery's files.
             batch.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                outputs = [bronze_layer.bronze(batch, entity)]
+                outputs = [bronze_layer.bronze(batch, entity, clock, rules)]
                 if self.quality:
-                    outputs += [bronze_layer.bronze_rejects(batch, entity),
-                                bronze_layer.bronze_metrics(batch, entity)]
+                    outputs += [bronze_layer.stamp(bronze_layer.bronze_rejects(batch, entity, rules), clock),
+                                bronze_layer.bronze_metrics(batch, entity, rules)]
                 if entity == "customers" and path_exists(self.spark, self.lake.erased_customers):
                     for i, erase in enumerate((erase_customers, erase_records)[:len(outputs)]):
                         outputs[i] = erase(outputs[i], self.erased_customers())
@@ -167,17 +184,45 @@ class Refresh:
                 .option("checkpointLocation", self.lake.checkpoint("bronze", entity))
                 .trigger(availableNow=True).start())
 
+    def _adapted(self, entity: str, files: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a delivery's files in the table's columns; how its own differ is reported first."""
+        known = self.landed_schema(entity, before=batch_id)
+        landed = layouts(self.spark, [r.path for r in files.collect()])
+        changes = column_changes(self.spark, landed, known)
+        (changes.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.lake.columns(entity)))
+        return read_as(self.spark, landed, self.landed_schema(entity, before=batch_id + 1))
+
+    def column_changes(self, entity: str) -> DataFrame:
+        """New, missing and retyped columns of every delivery of a table in :attr:`changing`."""
+        if path_exists(self.spark, self.lake.columns(entity)):
+            return self.spark.read.schema(f"{CHANGES_DDL}, {BATCH} BIGINT").parquet(self.lake.columns(entity))
+        return self.spark.createDataFrame([], f"{CHANGES_DDL}, {BATCH} BIGINT")
+
+    def landed_schema(self, entity: str, before: int | None = None) -> StructType:
+        """Declared columns of a landing table and those that deliveries (``before`` one) added."""
+        schema = StructType(landing_schema(entity).fields)
+        if entity in self.changing:
+            added = self.column_changes(entity).where("change = 'new'")
+            if before is not None:
+                added = added.where(F.col(BATCH) < before)
+            columns = [f"`{r.column_name}` {r.landed_type}" for r in added.orderBy(BATCH, "column_name").collect()]
+            extra = StructType.fromDDL(", ".join([*columns, f"{UNREADABLE} MAP<STRING, STRING>"]))
+            schema = StructType(schema.fields + extra.fields)
+        return schema
+
     def landed_paths(self, entity: str) -> list[str]:
         """Folders with a partition per delivery: kept rows, quarantine and per-rule counts."""
         return [self.lake.bronze(entity), self.lake.rejected(entity), self.lake.metrics(entity)]
 
     def bronze_rows(self, entity: str) -> DataFrame:
         """A bronze table with each row's delivery and whether its personal data was erased."""
-        return self.spark.read.schema(bronze_schema(entity).add(ERASED, "boolean")).parquet(self.lake.bronze(entity))
+        schema = self.landed_schema(entity).add("ingest_at", "timestamp").add(BATCH, "long").add(ERASED, "boolean")
+        return self.spark.read.schema(schema).parquet(self.lake.bronze(entity))
 
     def quarantine(self, entity: str) -> DataFrame:
-        """Rejected rows of one table with their delivery."""
-        schema = f"{QUALITY_DDL['rejected']}, {ERASED} BOOLEAN, {BATCH} BIGINT"
+        """Rejected rows of one table with their delivery and its arrival time."""
+        schema = f"{QUALITY_DDL['rejected']}, ingest_at TIMESTAMP, {ERASED} BOOLEAN, {BATCH} BIGINT"
         return self.spark.read.schema(schema).parquet(self.lake.rejected(entity))
 
     def landed_rows(self, entity: str) -> DataFrame:

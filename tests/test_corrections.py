@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starflow.plans.privacy import inactive_customers
+from starflow.plans.rules import BRONZE_RULES
 from starflow.session import require_checkpoint_dir
 from starflow.sources.landing import landing_schema
 from starflow.streaming.audit import delivery_changes, load_audit
-from starflow.streaming.corrections import erase_buyers, repair_lookups, withdraw
+from starflow.streaming.corrections import erase_buyers, readmit, repair_lookups, withdraw
 from starflow.streaming.refresh import Lake, Refresh, landing_glob
 from starflow.streaming.tables import BATCH, BUCKET, KeyedTable
 
@@ -205,3 +206,59 @@ def test_deliveries_are_accounted_for_and_their_changes_known(small_lake):
     now = {r.order_id: r.asDict() for r in table.read().collect()}
     assert all(now[k] == r.new.asDict() for k, r in changes.items())
     assert delivery_changes(table, 2).count() == 0
+
+
+def test_readmitted_rows_keep_their_place_in_time(small_lake, monkeypatch):
+    tables = (("order_items", "orders", "payments", "products"), ("fact_sales", "dim_orders"))
+    relaxed = {**BRONZE_RULES, "orders": {n: r for n, r in BRONZE_RULES["orders"].items() if n != "order_approved_at_not_null"}}
+    first = dict(order_items=[line("a", 10.0), line("b", 20.0), line("d", 5.0)], orders=[
+        order("a", "c1", approved=None), order("b", "old", approved=None), order("b", "old", approved=None), order("d"), order(None, approved=None)])
+    later = dict(orders=[order("b", "new")])
+    waiting = dict(orders=[order("e", approved=None)])  # a delivery without any valid row
+    lake = small_lake(*tables).deliver(**first).deliver(**later).deliver(**waiting)
+    assert lake.gold("fact_sales", "order_id", "customer_id") == [("a", None), ("b", None), ("d", "c1")]
+    lake.rules = relaxed
+    with monkeypatch.context() as stopped:
+        # Bronze has the rows already, but they are still in quarantine.
+        stopped.setattr("starflow.streaming.corrections.failed_rule_names", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            readmit(lake, "orders")
+    readmit(lake, "orders")
+    assert lake.gold("fact_sales", "order_id", "customer_id") == [("a", "c1"), ("b", "new"), ("d", "c1")]
+    assert [(r.row_key, r.failed_rules) for r in lake.rejected_rows().collect()] == [(None, ["order_id_not_null"])]
+    assert lake.bronze_rows("orders").groupBy(BATCH).agg(F.count_distinct("ingest_at"), F.count("*")).orderBy(BATCH).collect() == [
+        (0, 1, 4), (1, 1, 1), (2, 1, 1)]
+    expected = small_lake(*tables)
+    expected.rules = relaxed
+    expected.deliver(**first).deliver(**later).deliver(**waiting)
+    repair_lookups(expected)
+    assert contents(lake) == contents(expected)
+    before = contents(lake)
+    readmit(lake, "orders")
+    assert contents(lake) == before
+
+
+def test_changed_columns_are_matched_by_name_and_reported(spark, small_lake):
+    lake = small_lake(("products",), ())
+    lake.changing = ("products",)
+    lake.deliver(products=[product("p1", 500)])
+    folder = f"{lake.lake.root}/landing/landing_products.parquet"
+    odd = spark.createDataFrame([("import", "700", 1.0, "toys", "p2"), ("import", "7 kg", 2.5, "toys", "p3"), ("import", None, None, None, "p4")],
+                                "source string, product_weight_g string, product_width_cm double, product_category_name string, Product_ID string")
+    odd.write.mode("append").parquet(folder)
+    lake.run()
+    odd.withColumn("product_id", F.concat("product_id", F.lit("x"))).write.mode("append").parquet(folder)
+    lake.run()
+    rows = lake.bronze_rows("products").select("product_id", "product_weight_g", "product_width_cm", "product_photos_qty", "source", "_unreadable")
+    fresh = [(None, "import", None), (None, "import", {"product_weight_g": "7 kg", "product_width_cm": "2.5"})]
+    assert sorted(map(tuple, rows.collect())) == [
+        ("p1", 500, 1, 1, None, None), ("p2", 700, 1, *fresh[0]), ("p2x", 700, 1, *fresh[0]),
+        ("p3", None, None, *fresh[1]), ("p3x", None, None, *fresh[1])]
+    changes = {(r[BATCH], r.column_name, r.change, r.landed_type, r.known_type) for r in lake.column_changes("products").collect()}
+    missing = {c for c in landing_schema("products").names if c not in {x.lower() for x in odd.columns}}
+    retyped = {("product_weight_g", "retyped", "string", "bigint"), ("product_width_cm", "retyped", "double", "bigint")}
+    assert changes == ({(1, "source", "new", "string", None)} | {(d, *x) for d in (1, 2) for x in retyped}
+                       | {(d, c, "missing", None, "bigint") for d in (1, 2) for c in missing})
+    silver = lake.silver_table("products").read()
+    assert "source" not in silver.columns and silver.count() == 5
+    assert [r.row_key for r in lake.rejected_rows().orderBy("row_key").collect()] == ["p4", "p4x"]
