@@ -37,6 +37,10 @@ class Memo(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         value = self.make(word)
+        self.keep(word, value)
+        return value
+
+    def keep(self, word: bytes, value: bytes) -> None:
         size = getsizeof(word) + getsizeof(value) + 100  # with its place in the dictionary
         if self.held + size > self.most:
             self.clear()
@@ -44,21 +48,39 @@ class Memo(dict):
         if size <= self.most:
             self[word] = value
             self.held += size
-        return value
+
+
+class WordIds(Memo):
+    """Ids of single words, as little-endian unsigned 32-bit numbers."""
+
+    def __init__(self, tokenizer):
+        super().__init__(lambda word: self.encoded([word])[0])
+        self.tokenizer = tokenizer
+
+    def encoded(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in words], add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def text(self, data: bytes) -> bytes:
+        """Ids of a whole text; the words that are new are encoded together."""
+        words = data.split()
+        new = [x for x in dict.fromkeys(words) if x not in self]
+        if new:
+            for word, value in zip(new, self.encoded(new), strict=True):
+                self.keep(word, value)
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> Memo:
-    """Ids of single words, as little-endian unsigned 32-bit numbers.
+def word_ids(path: str) -> WordIds:
+    """The tokenizer in ``path``, word by word.
 
-    The tokenizer splits at white space before it looks for merges, so a text's
-    ids are those of its words in turn.
+    It splits at white space before it looks for merges, so a text's ids are those of its words in turn.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    return Memo(lambda word: np.array(
-        tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes())
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
+    return WordIds(Tokenizer.from_file(path))
 
 
 def tokenised_pieces(docs: DataFrame, capacity: int, tokenizer: str | None = None) -> DataFrame:
@@ -70,7 +92,7 @@ def tokenised_pieces(docs: DataFrame, capacity: int, tokenizer: str | None = Non
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                data = b"".join(map(ids.__getitem__, (text.as_py() or b"").split())) + END_ID.to_bytes(4, "little")
+                data = ids.text(text.as_py() or b"") + END_ID.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at:at + 4 * capacity]
                     out.append((row, doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
