@@ -33,6 +33,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Overwrite those partitions of ``path`` that ``rows`` fall into.
+
+    Zstandard halves stored ids, which other codecs keep as long as their text.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy(*by).parquet(path))
+
+
 def clear_partition(spark: SparkSession, folder: str, *by: str) -> None:
     """Overwrite a partition folder with no rows; ``by`` names its inner partition columns."""
     schema = spark.read.parquet(folder).schema
@@ -50,7 +59,7 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, by: Sequ
     The rows are first stored whole beside ``path``.  If the replacement is
     interrupted after that, :func:`finish_replacement` completes it.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
      .partitionBy(*by).parquet(_staged(path)))
     finish_replacement(spark, path, by)
 
@@ -61,8 +70,7 @@ def finish_replacement(spark: SparkSession, path: str, by: Sequence[str]) -> boo
     if not partition_values(spark, staged, by[0]) or not path_exists(spark, f"{staged}/_SUCCESS"):
         return False
     rows = spark.read.parquet(staged)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(path))
+    overwrite_partitions(rows, path, by)
     (spark.createDataFrame([], rows.schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(*by).parquet(staged))
     return True

@@ -48,7 +48,7 @@ from starflow.session import require_checkpoint_dir
 from starflow.sources.landing import ENTITIES, LANDING_DDL, landing_schema, stream_landing
 from starflow.sources.layouts import CHANGES_DDL, UNREADABLE, column_changes, layouts, read_as, stream_files
 from starflow.sources.tables import (
-    finish_replacement, make_folder, partition_values, path_exists, register_table)
+    finish_replacement, make_folder, overwrite_partitions, partition_values, path_exists, register_table)
 from starflow.operators.keyed import latest_per_key
 from starflow.operators.quality import RECORD_FORMAT, Rules
 from starflow.plans.privacy import ERASED, ERASED_CUSTOMERS_DDL, erase_customers, erase_records
@@ -78,6 +78,15 @@ def landing_glob(base_dir: str, entity: str) -> str:
     return f"{base_dir.rstrip('/')}/landing_{entity}.parquet*"
 
 
+def _few_tasks(session: SparkSession) -> SparkSession:
+    """A stream's own session, told to use no more tasks than its data needs.
+
+    Each task of a merge writes a file per bucket, and the streams of a layer run side by side.
+    """
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return session
+
+
 @dataclass
 class Lake:
     """Paths of every table and checkpoint under one root."""
@@ -136,14 +145,14 @@ class Refresh:
     _stopped: threading.Event = field(default_factory=threading.Event)
 
     # -- keyed tables -----------------------------------------------------
-    def silver_table(self, entity: str) -> KeyedTable:
+    def silver_table(self, entity: str, session: SparkSession | None = None) -> KeyedTable:
         spec = silver_layer.SILVER[entity]
-        return KeyedTable(self.spark, self.lake.silver(entity), spec.keys,
+        return KeyedTable(session or self.spark, self.lake.silver(entity), spec.keys,
                           silver_layer.SEQUENCE, "latest", self.buckets, spec.schema)
 
-    def gold_table(self, name: str) -> KeyedTable:
+    def gold_table(self, name: str, session: SparkSession | None = None) -> KeyedTable:
         g = gold_layer.spec(name)
-        return KeyedTable(self.spark, self.lake.gold(name), g.keys, g.sequence, g.merge,
+        return KeyedTable(session or self.spark, self.lake.gold(name), g.keys, g.sequence, g.merge,
                           self.buckets)
 
     # -- stream starters ----------------------------------------------------
@@ -174,9 +183,7 @@ class Refresh:
                     for i, erase in enumerate((erase_customers, erase_records)[:len(outputs)]):
                         outputs[i] = erase(outputs[i], self.erased_customers())
                 for path, rows in zip(self.landed_paths(entity), outputs):
-                    (rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy(BATCH).parquet(path))
+                    overwrite_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), path, (BATCH,))
             finally:
                 batch.unpersist()
 
@@ -256,9 +263,9 @@ class Refresh:
         return self._stream(bronze_schema(entity), self.lake.bronze(entity))
 
     def _start_silver(self, entity: str) -> StreamingQuery:
-        table = self.silver_table(entity)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
+            table = self.silver_table(entity, _few_tasks(batch.sparkSession))
             clock = self._stamp(table, batch) if entity == "geolocation" else None
             table.apply(silver_layer.clean(batch, entity, clock), batch_id)
 
@@ -272,12 +279,12 @@ class Refresh:
         driver = self.silver_table(g.driver)
         log_schema = (silver_layer.SILVER[g.driver].schema
                       .add(BATCH, "long").add(BUCKET, "integer"))
-        table = self.gold_table(name)
         make_folder(self.spark, driver.log_path)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
+            table = self.gold_table(name, _few_tasks(batch.sparkSession))
             clock = self._stamp(table, batch) if g.stamped else None
-            table.apply(g.source(batch.drop(BUCKET), self.lookups(name), clock), batch_id)
+            table.apply(g.source(batch.drop(BUCKET), self.lookups(name), clock), batch_id, g.single)
 
         return (self._stream(log_schema, driver.log_path).writeStream
                 .queryName(self._query_name("gold", name)).foreachBatch(merge)

@@ -12,6 +12,10 @@ merges its rows into the buckets they fall into, which it overwrites in
 ``data`` (dynamic partition overwrite).  What a merge reads depends on the size
 of those buckets, not on how many deliveries there have been.
 
+Rows are shuffled once by key where they are reduced, and written from there: a
+task writes a file for each bucket that it has rows of.  The first delivery of a
+table is already reduced in the log and isn't shuffled again.
+
 The log makes the past correctable.  A delivery that comes again -- after a
 failure between or during the two writes, or with corrected rows -- replaces
 its part of the log, and its buckets are recomputed from the whole log.  The
@@ -32,9 +36,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starflow.sources.tables import (
-    clear_partition, finish_replacement, partition_values, path_exists, replace_partitions)
+    clear_partition, finish_replacement, overwrite_partitions, partition_values, path_exists, replace_partitions)
 from starflow.operators.keyed import (
-    HISTORY_COLUMNS, first_per_key, latest_per_key, versions, with_validity)
+    HISTORY_COLUMNS, first_per_key, keyed_rows, latest_per_key, versions, with_validity)
 
 BUCKET = "_bucket"
 BATCH = "_batch"
@@ -42,18 +46,20 @@ BATCH = "_batch"
 
 @dataclass(frozen=True)
 class MergeKind:
-    """How a keyed table folds rows: per micro-batch and over its whole log."""
+    """How a keyed table folds rows: per micro-batch, over its whole log and over one row per key."""
     reduce_batch: Callable[[DataFrame, Sequence[str], str], DataFrame]
     fold_log: Callable[[DataFrame, Sequence[str], str], DataFrame]
+    fold_single: Callable[[DataFrame, str], DataFrame]
+    single: bool = True              # a reduced delivery has one row per key
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Rows gathered by bucket for a write.
-
-    A small bucket becomes one file; adaptive execution splits a large one over
-    as many tasks as its size needs.
-    """
-    return rows.hint("rebalance", BUCKET)
+def _open_versions(rows: DataFrame, seq: str) -> DataFrame:
+    """One row per key as current versions without an end."""
+    return rows.select(
+        *[F.col(c) for c in rows.columns],
+        F.col(seq).alias("valid_from"),
+        F.lit(None).cast(rows.schema[seq].dataType).alias("valid_to"),
+        F.lit(True).alias("is_current"))
 
 
 def _latest_log(log: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
@@ -67,22 +73,17 @@ def _first_log(log: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
 
 
 def _first_history_log(log: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
-    first = _first_log(log, keys, seq)
-    return first.select(
-        *[F.col(c) for c in first.columns],
-        F.col(seq).alias("valid_from"),
-        F.lit(None).cast(first.schema[seq].dataType).alias("valid_to"),
-        F.lit(True).alias("is_current"))
+    return _open_versions(_first_log(log, keys, seq), seq)
 
 
 def _history_log(log: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
     return with_validity(versions(log.drop(BATCH), keys, seq), keys, seq)
 
 
-LATEST = MergeKind(lambda df, k, s: latest_per_key(df, k, s), _latest_log)
-FIRST = MergeKind(lambda df, k, s: first_per_key(df, k, s), _first_log)
-FIRST_WITH_HISTORY = MergeKind(lambda df, k, s: first_per_key(df, k, s), _first_history_log)
-HISTORY_KIND = MergeKind(lambda df, k, s: versions(df, k, s), _history_log)
+LATEST = MergeKind(lambda df, k, s: latest_per_key(df, k, s), _latest_log, lambda df, s: df)
+FIRST = MergeKind(lambda df, k, s: first_per_key(df, k, s), _first_log, lambda df, s: df)
+FIRST_WITH_HISTORY = MergeKind(lambda df, k, s: first_per_key(df, k, s), _first_history_log, _open_versions)
+HISTORY_KIND = MergeKind(lambda df, k, s: versions(df, k, s), _history_log, _open_versions, single=False)
 
 KINDS = {"latest": LATEST, "first": FIRST_WITH_HISTORY, "first_plain": FIRST,
          "history": HISTORY_KIND}
@@ -113,11 +114,12 @@ class KeyedTable:
         """The bucket of a row that has the key columns."""
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, single: bool = False) -> None:
         """Merge one micro-batch; safe to call again with the same batch.
 
         Rows may name their delivery in a column ``_batch``; without it the whole
-        batch is delivery ``batch_id``.  A delivery must come whole.
+        batch is delivery ``batch_id``.  A delivery must come whole.  ``single``
+        tells that it has no key twice, which saves a shuffle.
         """
         if BATCH in batch.columns:
             deliveries = [r[0] for r in batch.select(BATCH).distinct().collect()]
@@ -126,25 +128,31 @@ class KeyedTable:
             batch = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
         known = set(partition_values(self.spark, self.log_path, BATCH))
         again = any(str(d) in known for d in deliveries)
-        rows = _gathered(self._reduced(batch))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH, BUCKET).parquet(self.log_path))
-        self._rebuild(deliveries, rows.schema, again)
+        rows = self._reduced(batch, single)
+        overwrite_partitions(rows, self.log_path, (BATCH, BUCKET))
+        alone = known <= {str(d) for d in deliveries} and len(deliveries) == 1
+        self._rebuild(deliveries, rows.schema, again, alone and (single or self.kind.single))
 
-    def _reduced(self, rows: DataFrame) -> DataFrame:
+    def _reduced(self, rows: DataFrame, single: bool = False) -> DataFrame:
         """One row per key (and version) of every delivery, with its bucket."""
-        reduced = self.kind.reduce_batch(rows, [*self.keys, BATCH], self.sequence)
+        if single:
+            reduced = keyed_rows(rows, [*self.keys, BATCH], self.sequence)
+        else:
+            reduced = self.kind.reduce_batch(rows, [*self.keys, BATCH], self.sequence)
         return reduced.select(*[c for c in reduced.columns if c not in (BATCH, BUCKET)],
                               self.bucket().alias(BUCKET), F.col(BATCH).cast("long").alias(BATCH))
 
-    def _rebuild(self, deliveries: Sequence[int], schema: StructType, again: bool) -> None:
-        """Bring the buckets that these deliveries touch up to date."""
+    def _rebuild(self, deliveries: Sequence[int], schema: StructType, again: bool, single: bool) -> None:
+        """Bring the buckets that these deliveries touch up to date; ``single``: the log has no key twice."""
         # The touched buckets are folders: at most ``buckets`` small integers.
         touched = {int(v) for d in deliveries for v in partition_values(
             self.spark, f"{self.log_path}/{BATCH}={d}", BUCKET)}
         if not touched:
             return
         log = self.spark.read.schema(schema).parquet(self.log_path).where(F.col(BUCKET).isin(*touched))
+        if single:
+            self._write(self.kind.fold_single(log, self.sequence))
+            return
         if not again and self.exists():
             merged = self.spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(*touched))
             log = (merged.drop(*HISTORY_COLUMNS).withColumn(BATCH, F.lit(-1).cast("long"))
@@ -153,12 +161,11 @@ class KeyedTable:
 
     def _store(self, log: DataFrame) -> None:
         """Overwrite the buckets of ``log`` with what its rows fold to."""
-        folded = _gathered(self.kind.fold_log(log, self.keys, self.sequence)
-                           .withColumn(BUCKET, self.bucket()))
+        self._write(self.kind.fold_log(log, self.keys, self.sequence).withColumn(BUCKET, self.bucket()))
+
+    def _write(self, folded: DataFrame) -> None:
         cols = [c for c in folded.columns if c not in (BATCH, BUCKET)]
-        (folded.select(*cols, BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.data_path))
+        overwrite_partitions(folded.select(*cols, BUCKET), self.data_path, (BUCKET,))
 
     def withdraw(self, delivery: int) -> None:
         """Make the table what it would be without a delivery; may be repeated."""
@@ -189,8 +196,7 @@ class KeyedTable:
             deliveries, buckets = ({p[i] for p in parts} for i in (0, 1))
             touched = log.where(F.col(BATCH).isin(*deliveries) & F.col(BUCKET).isin(*buckets))
             others = touched.join(rows.select(*self.keys, BATCH), [*self.keys, BATCH], "left_anti")
-            replace_partitions(self.spark, self.log_path, _gathered(others.select(*log.columns).unionByName(rows)),
-                               (BATCH, BUCKET))
+            replace_partitions(self.spark, self.log_path, others.select(*log.columns).unionByName(rows), (BATCH, BUCKET))
             self._store(self.read_log().where(F.col(BUCKET).isin(*buckets)))
         finally:
             rows.unpersist()

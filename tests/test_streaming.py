@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starflow.operators.keyed import first_per_key, history, latest_per_key
 from starflow.plans.bronze import TABLE_NAMES
 from starflow.plans.rules import BRONZE_RULES
-from starflow.plans.gold import GOLD
+from starflow.plans.gold import GOLD, GOLD_VARIANTS
+from starflow.plans.silver import SILVER
 from starflow.plans.warehouse import BatchWarehouse
 from starflow.session import require_checkpoint_dir
 from starflow.sources.landing import ENTITIES, read_landing
@@ -85,6 +86,26 @@ def test_a_large_bucket_is_written_by_several_tasks(spark):
         assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (400_000, 400_000)
 
 
+def test_a_first_delivery_is_not_folded_again(spark, monkeypatch):
+    """The log has one row per key by then, so the table is written from it without a shuffle."""
+    monkeypatch.setattr(KeyedTable, "_store", lambda self, log: pytest.fail("folded the log"))
+    df = _events(spark)
+    once = df.dropDuplicates(["user"]).persist()
+    for kind, rows, single, expected in (
+            ("latest", df, False, latest_per_key(df, ["user"], "ts")),
+            ("first_plain", df, False, first_per_key(df, ["user"], "ts")),
+            ("history", once, True, history(once, ["user"], "ts"))):
+        table = KeyedTable(spark, _scratch(spark, "once"), ["user"], "ts", kind, buckets=4)
+        table.apply(rows, 0, single)
+        assert diff_rows(spark_rows(table.read().select(*expected.columns)), spark_rows(expected)) == []
+
+
+def test_gold_tables_said_to_have_no_key_twice_share_their_drivers_key():
+    for g in (*GOLD.values(), *GOLD_VARIANTS.values()):
+        assert not g.single or g.keys == SILVER[g.driver].keys
+        assert not g.single or "product_category" not in g.lookups
+
+
 def test_retracting_totals_follow_changes(spark):
     totals = RetractingTotals(spark, _scratch(spark, "board"), ["order_id"], "seq", ["status"],
                               {"orders": F.lit(1).cast("bigint")}, buckets=2)
