@@ -75,19 +75,25 @@ def _repair(refresh: Refresh, name: str) -> None:
     oldest = parts.agg(F.min(WRITTEN)).first()[0]
     rows = (refresh.silver_table(g.driver).read_log().withColumn(BUCKET, table.bucket())
             .join(parts, [BATCH, BUCKET]))
-    stale = []
-    for entity, (column, key) in g.lookups.items():
-        newer = _changes(refresh, entity, key, oldest)
-        late = (rows[column] == newer["_key"]) & (newer["_changed"] >= rows[WRITTEN])
-        stale.append(rows.join(newer, late, "left_semi"))
-    keys = [*g.keys, BATCH]
+    keys, stale = [*g.keys, BATCH], []
+    for column in {column for column, _ in g.lookups.values()}:
+        found = reduce(DataFrame.unionByName, [
+            _changes(refresh, entity, key, oldest) for entity, (by, key) in g.lookups.items() if by == column])
+        if not found.isEmpty():
+            newer = found.groupBy("_key").agg(F.max("_changed").alias("_changed"))
+            narrow = rows.select(*keys, WRITTEN, F.col(column).alias("_column"))
+            late = (narrow["_column"] == newer["_key"]) & (newer["_changed"] >= narrow[WRITTEN])
+            stale.append(narrow.join(newer, late, "left_semi").select(keys))
+    if not stale:
+        return
     stamps = log.select(*keys, F.col(g.sequence).alias("_stamp"))
-    again = reduce(DataFrame.unionByName, stale).dropDuplicates(keys).drop(BUCKET, WRITTEN).join(stamps, keys)
+    again = (rows.drop(BUCKET, WRITTEN).join(reduce(DataFrame.unionByName, stale), keys, "left_semi")
+             .join(stamps, keys))
     table.amend(g.source(again, refresh.lookups(name), F.col("_stamp")).drop("_stamp"))
 
 
 def _changes(refresh: Refresh, entity: str, key: str, since) -> DataFrame:
-    """Lookup keys that were written or withdrawn since a time, and when last."""
+    """Lookup keys that were written or withdrawn since a time, and when."""
     changed = F.col("_metadata.file_modification_time")
     silver = refresh.silver_table(entity)
     sources = [silver.read_log()] if silver.exists() else []
@@ -96,8 +102,8 @@ def _changes(refresh: Refresh, entity: str, key: str, since) -> DataFrame:
     if not sources:
         return refresh.spark.createDataFrame([], silver.schema).select(
             F.col(key).alias("_key"), F.current_timestamp().alias("_changed"))
-    found = [s.where(changed >= F.lit(since)).select(F.col(key).alias("_key"), changed.alias("_changed")) for s in sources]
-    return reduce(DataFrame.unionByName, found).groupBy("_key").agg(F.max("_changed").alias("_changed"))
+    return reduce(DataFrame.unionByName, [
+        s.where(changed >= F.lit(since)).select(F.col(key).alias("_key"), changed.alias("_changed")) for s in sources])
 
 
 def readmit(refresh: Refresh, entity: str) -> None:
