@@ -18,7 +18,8 @@ corrections shuffle and write no more than their own rows.  Once published, it
 is merged like any other.
 
 Rows are shuffled once by key where they are reduced, and written from there: a
-task writes a file for each bucket that it has rows of.  The first delivery of a
+task writes a file for each bucket that it has rows of.  Publishing shuffles only
+rows whose key the log has more than once.  The first delivery of a
 table is already reduced in the log and isn't shuffled again.
 
 The log makes the past correctable.  A delivery that comes again -- after a
@@ -43,7 +44,7 @@ from pyspark.sql.types import StructType
 from starflow.sources.tables import (
     clear_partition, finish_replacement, overwrite_partitions, partition_values, path_exists, replace_partitions)
 from starflow.operators.keyed import (
-    HISTORY_COLUMNS, first_per_key, keyed_rows, latest_per_key, versions, with_validity)
+    HISTORY_COLUMNS, first_per_key, fold_repeated, keyed_rows, latest_per_key, repeated_keys, versions, with_validity)
 
 BUCKET = "_bucket"
 BATCH = "_batch"
@@ -99,7 +100,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str,
                  kind: str = "latest", buckets: int = 16, schema: StructType | None = None,
-                 on_demand: bool = False, single: bool = False):
+                 on_demand: bool = False, single: bool = False, apart: bool = False):
         self.spark = spark
         self.schema = schema
         self.path = path.rstrip("/")
@@ -110,6 +111,9 @@ class KeyedTable:
         self.on_demand = on_demand
         # A reduced delivery has no key twice.
         self.single = single or self.kind.single
+        # Keys that come twice in a delivery are looked for first, and only their rows are shuffled.
+        # That reads a delivery twice, so it suits those that come from files.
+        self.apart = apart
 
     @property
     def log_path(self) -> str:
@@ -137,8 +141,14 @@ class KeyedTable:
             batch = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
         known = set(partition_values(self.spark, self.log_path, BATCH))
         again = any(str(d) in known for d in deliveries)
-        rows = self._reduced(batch, single)
-        overwrite_partitions(rows, self.log_path, (BATCH, BUCKET))
+        if self.apart and not single:
+            keys = [*self.keys, BATCH]
+            with repeated_keys(batch, keys) as repeated:
+                rows = fold_repeated(batch, keys, repeated, lambda rows: self._reduced(rows, True), self._reduced)
+                overwrite_partitions(rows, self.log_path, (BATCH, BUCKET))
+        else:
+            rows = self._reduced(batch, single)
+            overwrite_partitions(rows, self.log_path, (BATCH, BUCKET))
         if not self.published():
             return
         alone = known <= {str(d) for d in deliveries} and len(deliveries) == 1
@@ -185,16 +195,20 @@ class KeyedTable:
         return [d for d in partition_values(self.spark, self.log_path, BATCH)
                 if partition_values(self.spark, f"{self.log_path}/{BATCH}={d}", BUCKET)]
 
+    def _unrepeated(self) -> bool:
+        """Whether the log is known to have no key twice."""
+        return self.single and len(self._deliveries()) == 1
+
+    def _fold(self, log: DataFrame) -> DataFrame:
+        if self.kind is LATEST:
+            # Of equally late rows the last delivery's wins, so that readers shuffle only columns they need.
+            return latest_per_key(log, self.keys, self.sequence, ties=[BATCH])
+        return self.kind.fold_log(log, self.keys, self.sequence)
+
     def _folded(self) -> DataFrame:
         """The table as its whole log folds to, with buckets."""
         log = self.read_log()
-        if self.single and len(self._deliveries()) == 1:
-            folded = self.kind.fold_single(log, self.sequence)
-        elif self.kind is LATEST:
-            # Of equally late rows the last delivery's wins, so that readers shuffle only columns they need.
-            folded = latest_per_key(log, self.keys, self.sequence, ties=[BATCH])
-        else:
-            folded = self.kind.fold_log(log, self.keys, self.sequence)
+        folded = self.kind.fold_single(log, self.sequence) if self._unrepeated() else self._fold(log)
         return self._columns(folded.withColumn(BUCKET, self.bucket()))
 
     def published(self) -> bool:
@@ -203,9 +217,20 @@ class KeyedTable:
 
     def publish(self) -> None:
         """Store the table itself, from now on kept up to date; nothing to do if it is or has no rows."""
-        if not self.published() and self._deliveries():
-            (self._folded().write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .option("compression", "zstd").partitionBy(BUCKET).parquet(self.data_path))
+        if self.published() or not self._deliveries():
+            return
+        if self._unrepeated():
+            self._store_whole(self._folded())
+            return
+        log = self.read_log()
+        with repeated_keys(log, self.keys) as repeated:
+            folded = fold_repeated(log, self.keys, repeated, lambda rows: self.kind.fold_single(rows, self.sequence).drop(BATCH),
+                                   lambda rows: self._fold(rows).drop(BATCH).withColumn(BUCKET, self.bucket()))
+            self._store_whole(self._columns(folded))
+
+    def _store_whole(self, rows: DataFrame) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .option("compression", "zstd").partitionBy(BUCKET).parquet(self.data_path))
 
     def withdraw(self, delivery: int) -> None:
         """Make the table what it would be without a delivery; may be repeated."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import random
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from starflow.operators.keyed import first_per_key, history, latest_per_key
+from starflow.operators.keyed import first_per_key, fold_repeated, history, latest_per_key, repeated_keys
 from starflow.plans.bronze import TABLE_NAMES
 from starflow.plans.rules import BRONZE_RULES
 from starflow.plans.gold import GOLD, GOLD_VARIANTS
@@ -100,6 +101,29 @@ def test_a_first_delivery_is_not_folded_again(spark, monkeypatch):
         assert diff_rows(spark_rows(table.read().select(*expected.columns)), spark_rows(expected)) == []
 
 
+def test_only_rows_of_repeated_keys_are_folded(spark):
+    """All others are stored as they are, without a shuffle."""
+    def rows(*parts):
+        return spark.createDataFrame([(i, ts, f"{i}-{ts}") for ids, ts in parts for i in ids], "id long, ts long, v string")
+
+    deliveries, folded = [rows((range(100), 1), ([0], 2)), rows((range(100, 200), 3), ([1], 4))], []
+
+    def counted(fold):
+        return lambda df, keys, sequence: (folded.append(df.count()), fold(df, keys, sequence))[1]
+
+    table = KeyedTable(spark, _scratch(spark, "apart"), ["id"], "ts", "history", buckets=4, on_demand=True, apart=True)
+    table.kind = replace(table.kind, reduce_batch=counted(table.kind.reduce_batch), fold_log=counted(table.kind.fold_log))
+    for i, delivery in enumerate(deliveries):
+        table.apply(delivery, i)
+    table.publish()
+    assert folded == [2, 4]
+    expected = history(deliveries[0].unionByName(deliveries[1]), ["id"], "ts")
+    assert diff_rows(spark_rows(table.read().select(*expected.columns)), spark_rows(expected)) == []
+    with repeated_keys(deliveries[0], ["id"], most=0) as too_many:
+        assert too_many is None
+        assert fold_repeated(deliveries[0], ["id"], too_many, pytest.fail, lambda df: df).count() == 101
+
+
 def test_deliveries_write_only_their_own_rows_until_the_table_is_published(spark):
     df = _events(spark)
     parts = [df.where(F.col("event_id") % 3 == p).withColumn("ts", F.col("ts") + 100 * p) for p in range(3)]
