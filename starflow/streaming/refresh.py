@@ -148,7 +148,7 @@ class Refresh:
     def silver_table(self, entity: str, session: SparkSession | None = None) -> KeyedTable:
         spec = silver_layer.SILVER[entity]
         return KeyedTable(session or self.spark, self.lake.silver(entity), spec.keys,
-                          silver_layer.SEQUENCE, "latest", self.buckets, spec.schema, on_demand=True)
+                          silver_layer.SEQUENCE, "latest", self.buckets, spec.schema, on_demand=True, apart=True)
 
     def gold_table(self, name: str, session: SparkSession | None = None) -> KeyedTable:
         g = gold_layer.spec(name)
