@@ -124,8 +124,10 @@ def readmit(refresh: Refresh, entity: str) -> None:
         # Equal rows of a delivery are judged alike, so bronze has an admitted row already only if an
         # earlier run stopped before it left the quarantine.
         record = F.to_json(F.struct(*schema.names), RECORD_FORMAT)
-        again = admitted.select(BATCH, record.alias("_record")).distinct()
-        others = stored.where(here).withColumn("_record", record).join(again, [BATCH, "_record"], "left_anti")
+        others, mark = stored.where(here), F.xxhash64(BATCH, record).alias("_mark")
+        if not others.select(mark).join(admitted.select(mark).distinct(), "_mark", "left_semi").isEmpty():
+            again = admitted.select(BATCH, record.alias("_record")).distinct()
+            others = others.withColumn("_record", record).join(again, [BATCH, "_record"], "left_anti")
         columns = [c for c in stored.columns if c != ERASED or entity == "customers"]
         replace_partitions(refresh.spark, refresh.lake.bronze(entity),
                            others.select(columns).unionByName(admitted.select(columns)), (BATCH,))
