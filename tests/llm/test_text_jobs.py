@@ -258,6 +258,38 @@ def test_scores_normalise_and_beat_word_frequencies(spark):
     assert abs(np.exp(chances).sum() - 1) < 1e-4
 
 
+def test_rare_words_are_scored_by_their_context(spark):
+    rng = random.Random(5)
+    # Made-up words, far more than have vectors of their own: one kind follows "left", the other "right".
+    kinds = {"left": [f"w{i}ax" for i in range(1500)], "right": [f"w{i}by" for i in range(1500)]}
+    texts = [(i, " ".join(f"{side} {rng.choice(kinds[side])}" for side in rng.choices(["left", "right"], k=60)))
+             for i in range(1200)]
+    pairs = [("left", "right"), ("right", "left")] * 20
+    right = " ".join(f"{side} {kinds[side][i]}" for i, (side, _) in enumerate(pairs))
+    wrong = " ".join(f"{side} {kinds[other][i ^ 1]}" for i, (side, other) in enumerate(pairs))
+    assert sorted(right.split()) == sorted(wrong.split())
+    unseen = [i for i in range(5000, 5100) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    texts += zip(unseen, [right, wrong], strict=True)
+    got = {r.doc_id: r for r in language_model.score_texts(
+        spark.createDataFrame(texts, "doc_id long, text string").repartition(2)).collect()}
+    fits, clashes = (got[i] for i in unseen)
+    assert fits.held_out and fits.n_known == 81 and abs(fits.base_score - clashes.base_score) < 1e-6
+    assert fits.score > clashes.score + 10
+
+
+def test_chances_of_all_words_add_up_to_one():
+    rng = np.random.default_rng(1)
+    cells = rng.integers(0, 9, (3, 3, 3, 3)).astype(np.float32)
+    share = np.full(language_model.CLASSES, 1 / language_model.CLASSES)
+    model = language_model.LogBilinear(np.arange(language_model.CLASSES - 1, dtype=np.uint64), share, cells=cells)
+    model.weights += rng.normal(0, 0.3, len(model.weights)).astype(np.float32)
+    parts = np.argwhere(cells > 0)
+    kinds = np.concatenate([np.arange(language_model.CLASSES - 1), np.full(len(parts), language_model.CLASSES - 1)])
+    parts = np.concatenate([np.zeros((language_model.CLASSES - 1, 4), np.int64), parts])
+    chances = model.log_probabilities(kinds, np.tile([1, 2, 3, 4], (len(kinds), 1)), parts)
+    assert abs(np.exp(chances).sum() - 1) < 1e-4
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "code"), (3, "a/b/COPYING", licenses.NOTICES["GPL-3.0"]),
              (4, "a/b/y.py", "x\nSPDX-License-Identifier: Licensed under the Apache License, Version 2.0\nz"), (5, "d/z.py", "licence to sail"),
